@@ -31,6 +31,12 @@ ALIGNED_COLUMNS = (
     "bad_match",
     "source_rank",
 )
+# Declared schema of a saved aligned frame table.
+ALIGNED_SCHEMA = (
+    "file string, frame bigint, ts_micro double, vehicle_speed_mph double, steering_wheel_position_deg double, "
+    "automation_level string, lateral_acceleration double, old_label string, new_label string, "
+    "mediation_label string, bad_frame boolean, bad_match boolean, source_rank int"
+)
 
 
 def align_frames(clip_rows: DataFrame, labels: DataFrame, delivered: DataFrame) -> DataFrame:
