@@ -31,7 +31,7 @@ def _c(col: str | Column) -> Column:
 
 def name_of(path: str | Column) -> Column:
     """File name: the part of a path after its last '/'."""
-    return F.regexp_extract(_c(path), r"([^/]*)$", 1)
+    return F.substring_index(_c(path), "/", -1)
 
 
 def folder_of(path: str | Column) -> Column:
@@ -39,9 +39,16 @@ def folder_of(path: str | Column) -> Column:
     return F.regexp_extract(_c(path), r"^(.*)/[^/]*$", 1)
 
 
+def strip_suffix(s: Column, suffix: str) -> Column:
+    """``s`` without a trailing ``suffix`` (unchanged when it does not end in it)."""
+    return F.when(s.endswith(suffix), s.substr(F.lit(1), F.length(s) - F.lit(len(suffix)))).otherwise(s)
+
+
 def stem_of(path: str | Column) -> Column:
     """File name without its last '.extension'; a name without a dot is its own stem."""
-    return F.regexp_replace(name_of(path), r"\.[^.]*$", "")
+    name = name_of(path)
+    ext = F.substring_index(name, ".", -1)
+    return F.when(name.contains("."), name.substr(F.lit(1), F.length(name) - F.length(ext) - F.lit(1))).otherwise(name)
 
 
 def extension_of(path: str | Column) -> Column:

@@ -15,7 +15,8 @@ from clipframe.sources.writers import write_table
 def automation_level(spark: SparkSession, root: str) -> DataFrame:
     """Automation level of every distinct vehicle-bus row."""
     rows = Study(spark, root).can_trip_rows.select("in_path", "line_no", "acc_active", "lkas_mode")
-    return rows.dropDuplicates(["in_path", "line_no"]).withColumn("automation_level", _level())
+    # Rows equal in (in_path, line_no) are copies, so distinct rows are distinct lines.
+    return rows.distinct().withColumn("automation_level", _level())
 
 
 def ingest_trip_signals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clipframe.functions.names import name_of
+from clipframe.functions.names import name_of, strip_suffix
 
 SIGNAL_COLUMNS = (
     "ts_micro",
@@ -51,7 +51,7 @@ def automation_level(acc_active: str | Column = "acc_active", lkas_mode: str | C
 
 def trip_label_of(path: str | Column) -> Column:
     """Trip label share of a whole-trip signal file: its name without '.csv'."""
-    return F.regexp_replace(name_of(path), r"\.csv$", "")
+    return strip_suffix(name_of(path), ".csv")
 
 
 def with_frame_keys(rows: DataFrame) -> DataFrame:
@@ -84,7 +84,8 @@ def ingest_trip_signals(can_trip_rows: DataFrame, rows_per_chunk: int = ROWS_PER
 
     The shuffle is hashed on (trip, line chunk): a trip's lines stay together
     for a partitioned write, while a very long trip spreads over many tasks.
-    Grouping on (in_path, line_no, trip, chunk) reuses that partitioning, so
+    Rows landed twice are identical, so a plain ``distinct`` removes them; its
+    grouping contains (trip, chunk) and reuses that partitioning, so
     deduplication costs no second shuffle. Signals pass through unchanged
     (NaN stays NaN, NULL stays NULL).
     """
@@ -93,7 +94,8 @@ def ingest_trip_signals(can_trip_rows: DataFrame, rows_per_chunk: int = ROWS_PER
     )
     return (
         keyed.repartition("trip_label_share", "_chunk")
-        .dropDuplicates(["in_path", "line_no", "trip_label_share", "_chunk"])
+        .select("_chunk", *FRAME_TABLE_COLUMNS)
+        .distinct()
         .select(*FRAME_TABLE_COLUMNS)
     )
 
