@@ -2,11 +2,12 @@
 
 The alignment is a full outer join of four sources on (file, frame) in which a
 frame repeated within a source multiplies rows. Three chained full joins
-would shuffle the rows six times; here the four sources are stacked, hash
-partitioned once by epoch file, grouped by (file, frame) and expanded back
-into the joined rows. The per-epoch status, worklist numbering and reports
-that follow all reuse that partitioning. An epoch holds at most a few thousand
-rows, so partitioning by file cannot concentrate a long trip in one task.
+would shuffle the rows six times; here the four sources are stacked, grouped
+once by (file, frame) and expanded back into the joined rows. The grouping
+is hashed on (file, frame) with partial aggregation before the shuffle, so a
+label file with far more rows than its epoch window still spreads over many
+tasks. Per-epoch reports aggregate partially as well; only the worklist's
+numbering, which is an order within one epoch, gathers an epoch's rows.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def align_frames(clip_rows: DataFrame, labels: DataFrame, delivered: DataFrame)
         F.lit(None).cast(signals.schema["_sig"].dataType).alias("_sig"),
         F.col("label").alias("_label"),
     ).where(F.col("_src").isNotNull())
-    stacked = signals.unionByName(tagged).repartition("file")
+    stacked = signals.unionByName(tagged)
     # A landed line repeated within a file is one struct in the set; label rows
     # keep their multiplicity, wrapped in a struct so a NULL label still counts.
     grouped = stacked.groupBy("file", "frame").agg(

@@ -64,13 +64,11 @@ def clip_rows(can_trip_rows: DataFrame, epochs: DataFrame, length: int = EPOCH_F
 def clip_trip_signals(can_trip_rows: DataFrame, epochs: DataFrame, length: int = EPOCH_FRAMES) -> DataFrame:
     """Signal clip of every epoch: file, frame and the five clip columns, one row per trip line.
 
-    Rows are hash-partitioned by epoch file (an epoch holds at most ``length``
-    rows), so per-epoch reports that follow need no further shuffle. Lines
-    landed twice are identical rows, so ``distinct`` removes them within that
-    partitioning.
+    Lines landed twice are identical rows, so ``distinct`` removes them; it
+    deduplicates within each task before hashing on the whole row.
     """
     rows = clip_rows(can_trip_rows, epochs, length)
-    return rows.repartition("file").distinct().select("file", "frame", *CLIP_COLUMNS)
+    return rows.distinct().select("file", "frame", *CLIP_COLUMNS)
 
 
 def signal_coverage(delivered: DataFrame, clips: DataFrame, length: int = EPOCH_FRAMES) -> DataFrame:

@@ -23,17 +23,17 @@ def test_no_python_no_cartesian_no_global_window(spark, query):
         assert bad not in plan, bad
 
 
-def test_alignment_shuffles_once_per_input(spark):
+def test_alignment_is_one_grouping_of_all_sources(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(reconcile.disagreement_worklist(spark, str(data_root() / "sf0.001")))
+        plan = _plan(reconcile.align_frames(spark, str(data_root() / "sf0.001")))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # One hash exchange by file feeds the alignment, the numbering window and the
-    # filter; the only other exchanges deduplicate the small list of epoch names.
+    # One exchange on (file, frame) aligns all four sources, with partial
+    # aggregation before it; no sort-merge joins chain the sources.
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert sum("REPARTITION_BY_COL" in line for line in exchanges) == 1
-    assert not any("frame" in line for line in exchanges)
+    assert sum("frame" in line for line in exchanges) == 1
+    assert "SortMergeJoin" not in plan and "partial_collect_list" in plan
 
 
 def test_sampling_uses_group_limit(spark):
