@@ -50,7 +50,10 @@ def shared_dir(spark: SparkSession) -> str:
                 f"Set {CHECKPOINT_CONF} to a folder shared by all executors before running jobs."
             )
         value = tempfile.mkdtemp(prefix="clipframe-")
-        spark.conf.set(CHECKPOINT_CONF, value)
+        try:
+            spark.conf.set(CHECKPOINT_CONF, value)
+        except Exception:  # a core setting may be fixed once the context runs
+            pass
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
