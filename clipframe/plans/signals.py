@@ -9,7 +9,7 @@ from clipframe.operators import signals as sig
 from clipframe.plans.common import Study, output_dir
 from clipframe.sources.signals import automation_level as _level
 from clipframe.sources.signals import ingest_trip_signals as _ingest
-from clipframe.sources.writers import write_table
+from clipframe.sources.writers import write_epoch_csvs, write_table
 
 
 def automation_level(spark: SparkSession, root: str) -> DataFrame:
@@ -46,3 +46,16 @@ def signal_coverage(spark: SparkSession, root: str) -> DataFrame:
 def automation_share_per_epoch(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered epoch and automation level, frame count and share."""
     return sig.automation_share_per_epoch(Study(spark, root).clips)
+
+
+def cut_signal_clips(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Cut every delivered epoch's signal clip and write it as its own CSV.
+
+    Writes '<out_dir>/can/30Hz/<file>.csv' per epoch: the five clip columns in
+    frame order, without the frame (a reader rebuilds it from the row position
+    and the start frame in the name). Returns the clip rows.
+    """
+    out = output_dir(spark, out_dir, "signal-clips")
+    clips = Study(spark, root).clips
+    write_epoch_csvs(clips, f"{out}/can/30Hz", columns=sig.CLIP_COLUMNS, order=("frame",), suffix=".csv").count()
+    return clips

@@ -100,45 +100,85 @@ def ingest_trip_signals(can_trip_rows: DataFrame, rows_per_chunk: int = ROWS_PER
     )
 
 
-def read_trip_csvs(spark: SparkSession, path: str) -> DataFrame:
-    """Read whole-trip CSVs (with header) into landed rows: in_path, line_no and the six signals.
+def _positions(rows: DataFrame) -> DataFrame:
+    """Add ``_pos``, the 0-based row position within its file, to rows carrying
+    ``_path``, ``_block`` (split offset) and ``_seq`` (monotonically increasing id).
+
+    Within a task, rows of one file split are contiguous and
+    ``monotonically_increasing_id`` counts them in order; a small table of
+    per-split row counts, summed over the splits of each file, gives every
+    split's first position. No step gathers a whole file in one task.
+    """
+    splits = rows.groupBy("_path", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # One row per file split. The driver already holds every split in the scan's
+    # partition list, so this table is bounded by the plan itself and safe to broadcast.
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return rows.join(F.broadcast(splits), ["_path", "_block"]).withColumn(
+        "_pos", (F.col("_before") + F.col("_seq") - F.col("_first")).cast("bigint")
+    )
 
-    Columns are bound by header name, not position: every column is read as a
-    string, the six signals are picked by name and cast with ``try_cast`` (an
-    unparseable value becomes NULL). ``NA`` and empty fields are NULL.
 
-    The line number is captured at the scan, before any shuffle. Within a task,
-    rows of one file split are contiguous and ``monotonically_increasing_id``
-    counts them in order; a small table of per-split row counts, summed over the
-    splits of each file, gives every split's first line. No step gathers a
-    whole file in one task, however long the trip.
-    """
+def _scan_csv_positions(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
     raw = (
         spark.read.option("header", "true")
         .option("nullValue", "NA")
         .option("ignoreLeadingWhiteSpace", "true")
         .option("ignoreTrailingWhiteSpace", "true")
         .option("enforceSchema", "false")
+        .option("recursiveFileLookup", "true")
         .csv(path)
     )
-    missing = [c for c in SIGNAL_COLUMNS if c not in raw.columns]
+    missing = [c for c in types if c not in raw.columns]
     if missing:
-        raise ValueError(f"signal files lack columns {missing}")
+        raise ValueError(f"files under {path} lack columns {missing}")
     positioned = raw.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
-        *[F.col(c).try_cast(SIGNAL_TYPES[c]).alias(c) for c in SIGNAL_COLUMNS],
+        *[F.col(c).try_cast(t).alias(c) for c, t in types.items()],
     )
-    splits = positioned.groupBy("_path", "_block").agg(
-        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
+    return _positions(positioned).withColumn(
+        "_path", F.url_decode(F.regexp_replace(F.regexp_replace("_path", r"^file:", ""), r"\+", "%2B"))
     )
-    # One row per file split. The driver already holds every split in the scan's
-    # partition list, so this table is bounded by the plan itself and safe to broadcast.
-    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return positioned.join(F.broadcast(splits), ["_path", "_block"]).select(
-        F.url_decode(F.regexp_replace(F.regexp_replace("_path", r"^file:", ""), r"\+", "%2B")).alias("in_path"),
-        (F.col("_before") + F.col("_seq") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"),
-        *SIGNAL_COLUMNS,
+
+
+def read_trip_csvs(spark: SparkSession, path: str) -> DataFrame:
+    """Read whole-trip CSVs (with header) into landed rows: in_path, line_no and the six signals.
+
+    Columns are bound by header name, not position: every column is read as a
+    string, the six signals are picked by name and cast with ``try_cast`` (an
+    unparseable value becomes NULL). ``NA`` and empty fields are NULL. The line
+    number is each row's 1-based position in its file, captured at the scan.
+    """
+    rows = _scan_csv_positions(spark, path, SIGNAL_TYPES)
+    return rows.select(
+        F.col("_path").alias("in_path"), (F.col("_pos") + F.lit(1)).alias("line_no"), *SIGNAL_COLUMNS
+    )
+
+
+CLIP_FILE_TYPES = {
+    "ts_micro": "double",
+    "vehicle_speed_mph": "double",
+    "steering_wheel_position_deg": "double",
+    "automation_level": "string",
+    "lateral_acceleration": "double",
+}
+
+
+def read_signal_clip_csvs(spark: SparkSession, path: str) -> DataFrame:
+    """Read per-epoch signal clip CSVs ('<file>.csv', no frame column) as clip rows.
+
+    ``file`` is the name without '.csv'; ``frame`` is the row position plus the
+    start frame at the end of the name. A clip cut from a trip with lost lines
+    has fewer rows, so its later rows come back shifted to earlier frames; the
+    trip frame table keeps the true frames.
+    """
+    rows = _scan_csv_positions(spark, path, CLIP_FILE_TYPES)
+    file = strip_suffix(name_of("_path"), ".csv")
+    start = F.regexp_extract(file, r"_([0-9]+)$", 1)
+    return rows.select(
+        file.alias("file"),
+        (F.col("_pos") + F.when(start != "", start.cast("bigint"))).alias("frame"),
+        *CLIP_FILE_TYPES,
     )

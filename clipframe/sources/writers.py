@@ -96,11 +96,18 @@ def write_epoch_csvs(
     manifest is evaluated (e.g. ``count()``). Each epoch is one group of at
     most a few thousand rows, written by one task; the file is first written
     under a hidden temporary name and then moved into place, so a retried or
-    speculative task leaves one complete file. NULL is written as 'NA'.
+    speculative task leaves one complete file. NULL is written as 'NA'. The
+    ``order`` columns need not be among the written ``columns``. Like Spark's
+    default save mode, an existing ``root`` is refused.
     """
     columns = list(columns)
     order = list(order)
     root = root.rstrip("/")
+    from pyarrow.fs import FileType
+
+    filesystem, base = _filesystem(root)
+    if filesystem.get_file_info(base).type != FileType.NotFound:
+        raise FileExistsError(f"{root} already exists")
 
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
         filesystem, base = _filesystem(root)
@@ -121,8 +128,9 @@ def write_epoch_csvs(
             T.StructField("n_rows", T.LongType()),
         ]
     )
+    needed = list(dict.fromkeys([key, *columns, *order]))
     return (
-        df.select(key, *[c for c in columns if c != key])
+        df.select(*needed)
         .where(F.col(key).isNotNull())
         .groupBy(key)
         .applyInPandas(write_group, schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from clipframe.operators.selection import sample_per_subject
 from clipframe.plans import annotations, mediation, reconcile, selection, signals
 from tests.conftest import data_root
 
@@ -37,6 +38,6 @@ def test_alignment_is_one_grouping_of_all_sources(spark):
 
 
 def test_sampling_uses_group_limit(spark):
-    plan = _plan(selection.screen_coded_epochs(spark, str(data_root() / "sf0.001")).transform(
-        lambda pool: __import__("clipframe.operators.selection", fromlist=["x"]).sample_per_subject(pool, 12, 1)))
+    pool = selection.screen_coded_epochs(spark, str(data_root() / "sf0.001"))
+    plan = _plan(sample_per_subject(pool, 12, 1))
     assert "WindowGroupLimit" in plan

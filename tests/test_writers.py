@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from clipframe.plans import catalog, mediation, reconcile
+from clipframe.plans import catalog, mediation, reconcile, signals
 from clipframe.sources.labels import read_label_csvs
+from clipframe.sources.signals import read_signal_clip_csvs
 from clipframe.sources.writers import read_latest, write_epoch_csvs, write_version
 from tests.conftest import data_root
 
@@ -74,3 +76,31 @@ def test_mediation_job_writes_sorted_label_files(spark, tmp_path):
     (summary,) = spark.read.parquet(f"{out}/agreement_summary").collect()
     (expected,) = mediation.agreement_summary(spark, tables).collect()
     assert summary == expected
+
+
+def test_epoch_csv_writer_refuses_existing_folder(spark, tmp_path):
+    df = spark.createDataFrame([("e_1", 1, "road")], "file string, frame bigint, label string")
+    (tmp_path / "labels").mkdir()
+    with pytest.raises(FileExistsError):
+        write_epoch_csvs(df, str(tmp_path / "labels"))
+
+
+def test_signal_clip_round_trip(spark, tmp_path):
+    tables = str(data_root() / "sf0.001")
+    out = str(tmp_path / "run")
+    clips = signals.cut_signal_clips(spark, tables, out)
+    folder = f"{out}/can/30Hz"
+    first = sorted(os.listdir(folder))[0]
+    assert open(f"{folder}/{first}").readline().strip() == (
+        "ts_micro,vehicle_speed_mph,steering_wheel_position_deg,automation_level,lateral_acceleration")
+    back = read_signal_clip_csvs(spark, folder)
+    # Epochs whose window has no lost line come back with the same frames.
+    spans = clips.groupBy("file").agg(
+        (F.max("frame") - F.min("frame") + 1).alias("span"), F.count("*").alias("n"))
+    whole = [r.file for r in spans.collect() if r.span == r.n]
+    assert whole
+    cols = ["file", "frame", "ts_micro", "automation_level"]
+    left = clips.where(clips.file.isin(whole)).select(*cols)
+    right = back.where(back.file.isin(whole)).select(*cols)
+    assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+    assert back.count() == clips.count()
