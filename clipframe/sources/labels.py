@@ -38,8 +38,10 @@ def read_label_files(label_frames: DataFrame, layout: Layout = DEFAULT_LAYOUT) -
     Labels pass through exactly (case, trailing spaces and NULL kept).
     """
     label_set, file = tag_label_files(F.col("in_path"), layout)
+    # The prefix test reaches the Parquet scan and skips row groups of other folders.
+    inside = label_frames.where(F.col("in_path").startswith(layout.annotation + "/"))
     return (
-        label_frames.select("in_path", "line_no", label_set.alias("label_set"), file.alias("file"), "frame", "label")
+        inside.select("in_path", "line_no", label_set.alias("label_set"), file.alias("file"), "frame", "label")
         .where(F.col("label_set").isNotNull())
     )
 

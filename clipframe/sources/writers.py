@@ -110,7 +110,10 @@ def write_epoch_csvs(
         raise FileExistsError(f"{root} already exists")
 
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        filesystem, base = _filesystem(root)
+        # Self-contained (no module-level helpers), so executors need only pandas and pyarrow.
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
         filesystem.create_dir(base, recursive=True)
         name = str(pdf[key].iloc[0])
         body = pdf.sort_values(order, kind="stable")[columns]
