@@ -34,11 +34,6 @@ def name_of(path: str | Column) -> Column:
     return F.substring_index(_c(path), "/", -1)
 
 
-def folder_of(path: str | Column) -> Column:
-    """Folder of a path, without the trailing '/'."""
-    return F.regexp_extract(_c(path), r"^(.*)/[^/]*$", 1)
-
-
 def strip_suffix(s: Column, suffix: str) -> Column:
     """``s`` without a trailing ``suffix`` (unchanged when it does not end in it)."""
     return F.when(s.endswith(suffix), s.substr(F.lit(1), F.length(s) - F.lit(len(suffix)))).otherwise(s)

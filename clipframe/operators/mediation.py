@@ -73,7 +73,7 @@ def mediate(aligned: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def apply_decisions(mediated: DataFrame) -> DataFrame:
-    """Final label and agreement of every aligned frame (contract columns of ``mediate``)."""
+    """Final label and agreement of every aligned frame: the report columns of ``mediate``."""
     return mediated.select(
         "file", "frame", "old_label", "new_label", "bad_match", "mediated_label", "old_label_match", "new_label_match"
     )

@@ -9,6 +9,7 @@ from clipframe.operators import mediation as med
 from clipframe.operators import reconcile as rec
 from clipframe.plans.common import Study, output_dir
 from clipframe.plans.reconcile import reconcile_label_sets
+from clipframe.sources.decisions import read_decision_sheet
 from clipframe.sources.decisions import read_decisions as _read_decisions
 from clipframe.sources.tables import SCHEMAS
 from clipframe.sources.writers import read_latest, write_epoch_csvs, write_table, write_version
@@ -84,7 +85,8 @@ def labelled_frames(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def mediate_final_labels(spark: SparkSession, root: str, out_dir: str | None = None,
-                         aligned_path: str | None = None, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+                         aligned_path: str | None = None, layout: Layout = DEFAULT_LAYOUT,
+                         sheet_path: str | None = None) -> DataFrame:
     """Whole mediation job; returns (file, frame, label) of every aligned frame.
 
     Reads the aligned table saved by the reconcile job (``aligned_path``; when
@@ -92,15 +94,19 @@ def mediate_final_labels(spark: SparkSession, root: str, out_dir: str | None = N
     both with declared schemas; takes the latest decision per frame; writes one
     '<file>_glance.csv' (frame, label, in frame order) per epoch under
     ``annotation/mediated`` and saves the agreement summary under
-    ``agreement_summary``.
+    ``agreement_summary``. Decisions come from the landed table, or from a
+    filled-in decision sheet (CSV) at ``sheet_path``.
     """
     out = output_dir(spark, out_dir, "mediate")
     if aligned_path is None:
         reconcile_label_sets(spark, root, f"{out}/reconcile", layout)
         aligned_path = f"{out}/reconcile/aligned"
     aligned = spark.read.schema(rec.ALIGNED_SCHEMA).parquet(aligned_path)
-    decisions = _read_decisions(spark.read.schema(SCHEMAS["review_decisions"]).parquet(
-        f"{root.rstrip('/')}/review_decisions.parquet"))
+    if sheet_path is None:
+        sheet = spark.read.schema(SCHEMAS["review_decisions"]).parquet(f"{root.rstrip('/')}/review_decisions.parquet")
+    else:
+        sheet = read_decision_sheet(spark, sheet_path)
+    decisions = _read_decisions(sheet)
     mediated = med.mediate(aligned, med.upsert_review_decisions(decisions))
     write_table(med.agreement_summary(mediated), f"{out}/agreement_summary")
     final = mediated.select("file", "frame", mediated["mediated_label"].alias("label"))

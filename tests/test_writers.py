@@ -104,3 +104,33 @@ def test_signal_clip_round_trip(spark, tmp_path):
     right = back.where(back.file.isin(whole)).select(*cols)
     assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
     assert back.count() == clips.count()
+
+
+def test_json_exports_feed_the_ingest(spark, tmp_path):
+    import json
+
+    tables = str(data_root() / "sf0.001")
+    exports = spark.read.parquet(f"{tables}/annotation_exports.parquet").dropDuplicates(["in_path"]).collect()
+    # Land each export document as its own JSON file under its original path.
+    for row in exports:
+        path = tmp_path / row.in_path.lstrip("/")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        doc = {"dataset": row.dataset, "filename": row.filename, "exported_at": row.exported_at.isoformat(),
+               "segments": None if row.segments is None else [s.asDict() for s in row.segments]}
+        path.write_text(json.dumps(doc))
+    from clipframe.plans import annotations
+    from clipframe.layout import Layout
+
+    layout = Layout(exports=str(tmp_path / "exports" / "annotation_tool"))
+    got = annotations.round_labels(spark, tables, "round1", layout, exports_path=str(tmp_path / "exports"))
+    expected = annotations.round_labels(spark, tables, "round1")
+    assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_decision_sheet_feeds_the_mediation(spark, tmp_path):
+    tables = str(data_root() / "sf0.001")
+    sheet = str(tmp_path / "sheet")
+    spark.read.parquet(f"{tables}/review_decisions.parquet").coalesce(1).write.option("header", "true").csv(sheet)
+    got = mediation.mediate_final_labels(spark, tables, str(tmp_path / "run"), sheet_path=sheet)
+    expected = mediation.mediate_final_labels(spark, tables, str(tmp_path / "run2"))
+    assert sorted(got.collect()) == sorted(expected.collect())
