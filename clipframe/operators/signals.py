@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from clipframe.functions.names import split_delivered
 from clipframe.functions.timecode import frames_to_millis, millis_to_seconds
 from clipframe.layout import DEFAULT_LAYOUT, Layout
-from clipframe.sources.signals import with_frame_keys
+from clipframe.sources.signals import automation_level, trip_label_of
 
 EPOCH_FRAMES = 600
 FPS = 30
@@ -52,13 +52,19 @@ def clip_rows(can_trip_rows: DataFrame, epochs: DataFrame, length: int = EPOCH_F
         "start_frame",
         F.explode(F.sequence(first, last)).alias("_bucket"),
     )
-    rows = with_frame_keys(
-        can_trip_rows.select("in_path", "line_no", "ts_micro", "vehicle_speed_mph", "steering_wheel_position_deg",
-                             "lateral_acceleration", "acc_active", "lkas_mode")
+    # Only the join keys are computed on every landed row; the automation level
+    # is derived after the join, on the rows that fall inside an epoch.
+    rows = can_trip_rows.select(
+        "in_path", "line_no", "ts_micro", "vehicle_speed_mph", "steering_wheel_position_deg",
+        "lateral_acceleration", "acc_active", "lkas_mode",
+        trip_label_of("in_path").alias("trip_label_share"),
+        (F.col("line_no") - F.lit(1)).cast("bigint").alias("frame"),
     ).withColumn("_bucket", F.floor(F.col("frame") / F.lit(length)))
     joined = rows.join(buckets, ["trip_label_share", "_bucket"])
     inside = F.col("frame").between(F.col("start_frame"), F.col("start_frame") + F.lit(length - 1))
-    return joined.where(inside).select("file", "in_path", "line_no", "frame", *CLIP_COLUMNS)
+    return joined.where(inside).withColumn("automation_level", automation_level()).select(
+        "file", "in_path", "line_no", "frame", *CLIP_COLUMNS
+    )
 
 
 def clip_trip_signals(can_trip_rows: DataFrame, epochs: DataFrame, length: int = EPOCH_FRAMES) -> DataFrame:
