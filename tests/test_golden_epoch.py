@@ -29,6 +29,7 @@ DECIDED = {99: "right", 101: "road", 102: "road", 103: "  "}
 
 @pytest.fixture(scope="module")
 def golden(spark, tmp_path_factory):
+    # Made-up epoch, trip and reviewer rows for this test.
     folder = str(tmp_path_factory.mktemp("golden"))
     label_rows = []
     for folder_name, labels in ((f"{ANN}/archive/previous", OLD), (f"{ANN}/archive/new", NEW), (ANN, MED)):

@@ -11,6 +11,7 @@ from clipframe.sources.signals import read_trip_csvs
 
 
 def _trip_rows(spark, lengths: dict):
+    # Made-up trip signal rows: one line per frame.
     rows = [(f"/media/subject_data/fleet_a/can/{trip}.csv", line, float(line), 30.0, 0.0, 0.0, 0, 1)
             for trip, n in lengths.items() for line in range(1, n + 1)]
     schema = ("in_path string, line_no bigint, ts_micro double, vehicle_speed_mph double, "
