@@ -9,6 +9,7 @@ from clipframe.operators import signals as sig
 from clipframe.plans.common import Study, output_dir
 from clipframe.sources.signals import automation_level as _level
 from clipframe.sources.signals import ingest_trip_signals as _ingest
+from clipframe.sources.signals import read_trip_csvs
 from clipframe.sources.writers import write_epoch_csvs, write_table
 
 
@@ -19,14 +20,18 @@ def automation_level(spark: SparkSession, root: str) -> DataFrame:
     return rows.distinct().withColumn("automation_level", _level())
 
 
-def ingest_trip_signals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def ingest_trip_signals(spark: SparkSession, root: str, out_dir: str | None = None,
+                        csv_path: str | None = None) -> DataFrame:
     """Land vehicle-bus rows as a typed frame table, partitioned by trip.
 
-    Writes ``<out_dir>/trip_frames`` (Parquet, one folder per trip_label_share)
-    and returns it as read back.
+    Rows come from the landed ``can_trip_rows`` table, or from raw whole-trip
+    CSV files under ``csv_path`` (columns picked by header name, line numbers
+    taken from file position). Writes ``<out_dir>/trip_frames`` (Parquet, one
+    folder per trip_label_share) and returns it as read back.
     """
     out = output_dir(spark, out_dir, "trip-frames")
-    frames = _ingest(Study(spark, root).can_trip_rows)
+    rows = Study(spark, root).can_trip_rows if csv_path is None else read_trip_csvs(spark, csv_path)
+    frames = _ingest(rows)
     path = write_table(frames, f"{out}/trip_frames", partition_by=["trip_label_share"])
     back = spark.read.parquet(path)
     return back.select(*[F.col(c) for c in frames.columns])

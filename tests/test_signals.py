@@ -71,3 +71,31 @@ def test_csv_line_numbers_survive_split_files(spark, tmp_path):
         assert rows.where(F.col("steering_wheel_position_deg").isNotNull()).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_raw_csv_landing_equals_table_landing(spark, tmp_path):
+    from clipframe.plans import signals
+    from tests.conftest import data_root
+
+    tables = str(data_root() / "sf0.001")
+    rows = spark.read.parquet(f"{tables}/can_trip_rows.parquet").dropDuplicates(["in_path", "line_no"])
+    trips = sorted(r.in_path for r in rows.select("in_path").distinct().collect())[:2]
+    folder = tmp_path / "media"
+    for path in trips:
+        lines = rows.where(F.col("in_path") == path).orderBy("line_no").collect()
+        target = folder / path.lstrip("/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        # Columns in another order plus one extra, with NA for NULL; no lines lost.
+        with open(target, "w") as out:
+            out.write("lkas_mode,ts_micro,extra,vehicle_speed_mph,acc_active,steering_wheel_position_deg,"
+                      "lateral_acceleration\n")
+            for i, r in enumerate(lines, start=1):
+                assert r.line_no == i
+                vals = [r.lkas_mode, repr(r.ts_micro), "z", r.vehicle_speed_mph, r.acc_active,
+                        r.steering_wheel_position_deg, r.lateral_acceleration]
+                out.write(",".join("NA" if v is None else str(v) for v in vals) + "\n")
+    got = signals.ingest_trip_signals(spark, tables, str(tmp_path / "out"), csv_path=str(folder))
+    got = got.withColumn("in_path", F.regexp_replace("in_path", "^" + str(folder), ""))
+    expected = signals.ingest_trip_signals(spark, tables, str(tmp_path / "out2")).where(F.col("in_path").isin(trips))
+    cols = ["in_path", "frame", "ts_micro", "vehicle_speed_mph", "acc_active", "lkas_mode", "automation_level"]
+    assert sorted(got.select(*cols).collect()) == sorted(expected.select(*cols).collect())
