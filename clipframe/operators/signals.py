@@ -105,6 +105,29 @@ def automation_share_per_epoch(clips: DataFrame) -> DataFrame:
     return counts.select("file", "automation_level", "n", (F.col("n") / total).cast("double").alias("share"))
 
 
+def epoch_signal_summary(clips: DataFrame) -> DataFrame:
+    """Per epoch and automation level: frames and the range of each signal.
+
+    NULL values are skipped; NaN lateral accelerations are counted apart and
+    left out of its range. Only exact statistics are reported (no means, whose
+    last digits depend on summation order). Aggregates are partial per task,
+    so an epoch is never gathered raw.
+    """
+    lat = F.col("lateral_acceleration")
+    lat_ok = F.when(~F.isnan(lat), lat)
+    return clips.groupBy("file", "automation_level").agg(
+        F.count(F.lit(1)).alias("n_frames"),
+        F.count_if(F.col("vehicle_speed_mph").isNull()).alias("n_null_speed"),
+        F.min("vehicle_speed_mph").alias("speed_min"),
+        F.max("vehicle_speed_mph").alias("speed_max"),
+        F.min("steering_wheel_position_deg").alias("steering_min"),
+        F.max("steering_wheel_position_deg").alias("steering_max"),
+        F.min(lat_ok).alias("lateral_min"),
+        F.max(lat_ok).alias("lateral_max"),
+        F.count_if(F.isnan(lat)).alias("n_nan_lateral"),
+    )
+
+
 def plan_video_clips(missing: DataFrame, fps: int = FPS, seconds: int = EPOCH_FRAMES // FPS,
                      layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Cut list for missing 4-panel videos: file, vid_path, start_time, duration_s, out_path.

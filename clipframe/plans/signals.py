@@ -64,3 +64,8 @@ def cut_signal_clips(spark: SparkSession, root: str, out_dir: str | None = None)
     clips = Study(spark, root).clips
     write_epoch_csvs(clips, f"{out}/can/30Hz", columns=sig.CLIP_COLUMNS, order=("frame",), suffix=".csv").count()
     return clips
+
+
+def epoch_signal_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered epoch and automation level, frame counts and signal ranges."""
+    return sig.epoch_signal_summary(Study(spark, root).clips)

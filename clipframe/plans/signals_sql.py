@@ -44,3 +44,20 @@ AUTOMATION_SHARE_PER_EPOCH_SQL = with_ctes(
 SELECT file, automation_level, n, n / sum(n) OVER (PARTITION BY file) AS share
 FROM (SELECT file, automation_level, count(*) AS n FROM clips GROUP BY file, automation_level) t""",
 )
+
+# NaN is recognised by its text form: DuckDB's isnan and comparisons do not
+# treat every stored NaN bit pattern alike.
+EPOCH_SIGNAL_SUMMARY_SQL = with_ctes(
+    DELIVERED_CTE,
+    SIGNALS_CTE,
+    CLIPS_CTE,
+    select="""
+SELECT file, automation_level, count(*) AS n_frames,
+       count(*) FILTER (WHERE vehicle_speed_mph IS NULL) AS n_null_speed,
+       min(vehicle_speed_mph) AS speed_min, max(vehicle_speed_mph) AS speed_max,
+       min(steering_wheel_position_deg) AS steering_min, max(steering_wheel_position_deg) AS steering_max,
+       min(lateral_acceleration) FILTER (WHERE lower(CAST(lateral_acceleration AS VARCHAR)) <> 'nan') AS lateral_min,
+       max(lateral_acceleration) FILTER (WHERE lower(CAST(lateral_acceleration AS VARCHAR)) <> 'nan') AS lateral_max,
+       count(*) FILTER (WHERE lower(CAST(lateral_acceleration AS VARCHAR)) = 'nan') AS n_nan_lateral
+FROM clips GROUP BY file, automation_level""",
+)
