@@ -164,7 +164,7 @@ def duplicate_label_frames(labels: DataFrame) -> DataFrame:
     """(label_set, file, frame) listed more than once, with the number of distinct labels."""
     return (
         labels.groupBy("label_set", "file", "frame")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.size(F.collect_set("label")).cast("bigint").alias("n_labels"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("label").alias("n_labels"))
         .where(F.col("n_rows") > 1)
     )
 

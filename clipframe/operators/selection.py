@@ -31,12 +31,14 @@ QUOTA = 12
 def coded_label_sets(coded_10hz: DataFrame, blocking: tuple[str, ...] = BLOCKING_LABELS) -> DataFrame:
     """Per coded label file: sorted distinct labels, distinct line count, and whether any label blocks.
 
-    One aggregation: sets are merged map-side, so a file landed twice costs no
-    extra shuffle. Labels compare exactly; NULL labels never block.
+    Distinct lines are counted with ``count_distinct``, which Spark plans as a
+    grouping on (in_path, line_no) followed by a count, so no set of line
+    numbers is held for a long file. The label set is bounded by the label
+    vocabulary. Labels compare exactly; NULL labels never block.
     """
     return coded_10hz.groupBy("in_path").agg(
         F.array_sort(F.collect_set("label")).alias("labels"),
-        F.size(F.collect_set("line_no")).cast("bigint").alias("n_lines"),
+        F.count_distinct("line_no").alias("n_lines"),
         F.coalesce(F.bool_or(is_one_of("label", blocking)), F.lit(False)).alias("blocked"),
     )
 
