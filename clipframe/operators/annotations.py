@@ -172,13 +172,13 @@ def reconcile_export_rounds(first: DataFrame, second: DataFrame) -> DataFrame:
     The full outer join multiplies repeated frames; its counts follow from
     per-(file, frame, label) row counts a_l and b_l: joined rows a*b (or the
     one side present), disagreements nnA*nnB - sum(a_l*b_l) over non-NULL
-    labels, and NULL-label rows a*b - nnA*nnB. The first two groupings share
-    one hash partitioning by (file, frame); the per-file totals are computed
-    from partial sums, so no epoch is gathered whole.
+    labels, and NULL-label rows a*b - nnA*nnB. Each grouping aggregates
+    partially before its shuffle, so neither a frame repeated many times nor a
+    large epoch is gathered raw in one task.
     """
     stacked = first.select("file", "frame", "label", F.lit(1).alias("_src")).unionByName(
         second.select("file", "frame", "label", F.lit(2).alias("_src"))
-    ).repartition("file", "frame")
+    )
     per_label = stacked.groupBy("file", "frame", "label").agg(
         F.count_if(F.col("_src") == 1).alias("_a"), F.count_if(F.col("_src") == 2).alias("_b")
     )

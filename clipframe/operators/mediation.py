@@ -25,14 +25,13 @@ def upsert_review_decisions(decisions: DataFrame) -> DataFrame:
 
     Exact repeats count once; n_versions is the number of distinct rows of the
     frame. Ties on decided_at go to the largest (decided, reviewer, old_label,
-    new_label), so the merge is deterministic. One shuffle by (file, frame)
-    serves both the deduplication and the per-frame aggregation. Merging the
-    same or older rows again gives the same result.
+    new_label), so the merge is deterministic. Repeats are removed with partial
+    aggregation before any shuffle, so a row saved many times is never gathered
+    in one task. Merging the same or older rows again gives the same result.
     """
     latest = F.max(F.struct("decided_at", "decided", "reviewer", "old_label", "new_label")).alias("_latest")
     merged = (
         decisions.select(*DECISION_COLUMNS)
-        .repartition("file", "frame")
         .distinct()
         .groupBy("file", "frame")
         .agg(latest, F.count(F.lit(1)).alias("n_versions"))

@@ -82,20 +82,20 @@ FRAME_TABLE_COLUMNS = (
 def ingest_trip_signals(can_trip_rows: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """One typed row per distinct (in_path, line_no); lines sent twice count once.
 
-    The shuffle is hashed on (trip, line chunk): a trip's lines stay together
-    for a partitioned write, while a very long trip spreads over many tasks.
-    Rows landed twice are identical, so a plain ``distinct`` removes them; its
-    grouping contains (trip, chunk) and reuses that partitioning, so
-    deduplication costs no second shuffle. Signals pass through unchanged
-    (NaN stays NaN, NULL stays NULL).
+    Rows landed twice are identical, so a plain ``distinct`` removes them, with
+    partial aggregation in every task before its shuffle: even a line resent
+    many times crosses the network about once per task. The distinct rows are
+    then hashed on (trip, line chunk), so a trip's lines sit together for a
+    write partitioned by trip while a very long trip spreads over many tasks.
+    Signals pass through unchanged (NaN stays NaN, NULL stays NULL).
     """
     keyed = with_frame_keys(can_trip_rows).withColumn(
         "_chunk", F.floor(F.col("line_no") / F.lit(rows_per_chunk))
     )
     return (
-        keyed.repartition("trip_label_share", "_chunk")
-        .select("_chunk", *FRAME_TABLE_COLUMNS)
+        keyed.select("_chunk", *FRAME_TABLE_COLUMNS)
         .distinct()
+        .repartition("trip_label_share", "_chunk")
         .select(*FRAME_TABLE_COLUMNS)
     )
 
