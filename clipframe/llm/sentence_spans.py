@@ -100,10 +100,10 @@ def repeated_spans(docs: DataFrame, sentences: int = 3, least_words: int = 20, c
     that repeat exactly are one document.
     """
     runs = saved(_runs_of(docs, sentences, least_words, cut), "sentence-runs")
+    often = saved(runs.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
+    runs = saved(runs.join(often, "run", "left_semi"), "places-of-repeated-runs")
     place = F.struct("key_id", "key_text", "first_byte")
-    repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    repeated = saved(repeated.select("run", "first"), "repeated-runs")
-    later = runs.join(repeated, "run").where(place != F.col("first"))
+    later = runs.join(runs.groupBy("run").agg(F.min(place).alias("first")), "run").where(place != F.col("first"))
     span = F.struct("first_byte", "end_byte")
     return later.groupBy("key_id", "key_text").agg(F.array_sort(F.collect_set(span)).alias("spans"))
 
