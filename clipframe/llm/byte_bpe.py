@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding with a rank queue.
 
-The queue has a bucket of positions for each merge rank and bitmaps over the
-ranks: a bit of the lowest level says that a bucket is in use, a bit of the next
-one that 64 of those aren't all zero. The lowest rank is found with one
-find-first-set per level, so a piece of n bytes takes about n steps however
+The queue has a bucket of positions for each merge rank and two levels of
+bitmaps over the ranks: a bit of the lower level says that a bucket is in use, a
+bit of the upper one that a group of buckets has any. The lowest rank is found
+with one find-first-set per level, so a piece of n bytes takes about n steps however
 long it is. Tokens are a linked list over the piece; entries of pairs that have
 changed since are skipped when they come up.
 """
@@ -14,6 +14,7 @@ import base64
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +29,16 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}
 
 
 class RankQueue:
-    """Positions by rank; the lowest rank comes first, then the lowest position."""
+    """Positions by rank; the lowest rank comes first, then the lowest position.
+
+    Python's whole numbers serve as bitmaps, each as wide as there are groups.
+    """
 
     def __init__(self, ranks: int):
+        self.shift = (ranks - 1).bit_length() + 1 >> 1
         self.buckets: list[list[int] | None] = [None] * ranks
-        self.levels = []
-        while not self.levels or ranks > 1:
-            ranks = -(-ranks // 64)
-            self.levels.append([0] * ranks)
+        self.used = [0] * ((ranks - 1 >> self.shift) + 1)
+        self.groups = 0
 
     def push(self, rank: int, position: int) -> None:
         bucket = self.buckets[rank]
@@ -43,31 +46,26 @@ class RankQueue:
             heappush(bucket, position)
             return
         self.buckets[rank] = [position]
-        for level in self.levels:
-            word = level[rank >> 6]
-            level[rank >> 6] = word | 1 << (rank & 63)
-            if word:
-                break
-            rank >>= 6
+        group = rank >> self.shift
+        self.used[group] |= 1 << rank - (group << self.shift)
+        self.groups |= 1 << group
 
     def pop(self) -> tuple[int, int] | None:
-        rank = 0
-        for level in reversed(self.levels):
-            word = level[rank]
-            if not word:
-                return None
-            rank = rank << 6 | (word & -word).bit_length() - 1
+        groups = self.groups
+        if not groups:
+            return None
+        group = (groups & -groups).bit_length() - 1
+        used = self.used[group]
+        low = used & -used
+        rank = (group << self.shift) + low.bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            at = rank
-            self.buckets[rank] = None
-            for level in self.levels:
-                level[at >> 6] &= ~(1 << (at & 63))
-                if level[at >> 6]:
-                    break
-                at >>= 6
-        return rank, position
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        self.buckets[rank] = None
+        self.used[group] = used = used ^ low
+        if not used:
+            self.groups = groups ^ 1 << group
+        return rank, bucket[0]
 
 
 class ByteBpe:
@@ -77,45 +75,46 @@ class ByteBpe:
         self.ranks, self.split = ranks, regex.compile(pattern).findall
         self.queue = RankQueue(max(ranks.values()) + 1)
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.by_word = ByWord(lambda text: np.array([i for piece in self.split(text) for i in self.encode_piece(piece.encode())], "<u4").tobytes())
+        self.encode = ByWord(self._encode_split, b"".join)
+
+    def _encode_split(self, text: str) -> bytes:
+        ids = [i for piece in self.split(text) for i in self.encode_piece(piece.encode())]
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one match of the split pattern."""
-        ranks, queue, n = self.ranks, self.queue, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
-        after, before, pair = list(range(1, n + 1)), list(range(-1, n)), [-1] * (n + 1)
-
-        def look(start: int) -> None:
-            middle = after[start]
-            rank = ranks.get(piece[start : after[middle]], -1) if middle < n else -1
-            pair[start] = rank
-            if rank >= 0:
-                queue.push(rank, start)
-
-        for start in range(n - 1):
-            look(start)
-        while entry := queue.pop():
+        rank_of = self.ranks.get
+        if (whole := rank_of(piece)) is not None:
+            return [whole]
+        n, push, pop = len(piece), self.queue.push, self.queue.pop
+        after, before = [*range(1, n + 1), n], [*range(-1, n)]
+        pair = [rank_of(piece[start : start + 2]) for start in range(n - 1)] + [None, None]  # rank of a token and the next one
+        for start, rank in enumerate(pair):
+            if rank is not None:
+                push(rank, start)
+        while entry := pop():
             rank, start = entry
             if pair[start] != rank:
                 continue  # the pair has changed since
             gone = after[start]
-            after[start] = after[gone]
-            before[after[gone]] = start
-            pair[gone] = -1
-            look(start)
+            after[start] = end = after[gone]
+            before[end] = start
+            pair[gone] = pair[start] = None
+            if end < n:
+                pair[start] = rank = rank_of(piece[start : after[end]])
+                if rank is not None:
+                    push(rank, start)
             if start:
-                look(before[start])
+                left = before[start]
+                pair[left] = rank = rank_of(piece[left:end])
+                if rank is not None:
+                    push(rank, left)
         ids, start = [], 0
         while start < n:
-            ids.append(ranks[piece[start : after[start]]])
+            ids.append(self.ranks[piece[start : after[start]]])
             start = after[start]
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text as little-endian 32-bit integers; null is empty."""
-        return b"".join(self.by_word(text))
-
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.bytes_of.__getitem__, ids))

@@ -135,14 +135,14 @@ class TokenCounter:
         model = tokenizer["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         transducer, split, letters = Transducer(model["vocab"], merges), regex.compile(PATTERN).findall, byte_letters()
-        self.by_word = ByWord(lambda text: sum(transducer.count("".join([letters[b] for b in p.encode()])) for p in split(text)))
+        self.by_word = ByWord(lambda text: sum(transducer.count("".join([letters[b] for b in p.encode()])) for p in split(text)), sum)
         self.first, self.last, self.chunk = regex.compile(self.BORDER).search, regex.compile("(?r)" + self.BORDER).search, chunk
         special = "|".join(regex.escape(t["content"]) for t in tokenizer["added_tokens"])
         self.special = regex.compile(special) if special else None
 
     def closed(self, text: str) -> int:
         """Tokens of a text between two places where a piece begins or the text ends."""
-        return sum(self.by_word(text))
+        return self.by_word(text)
 
     def chunk_map(self, text: str) -> ChunkMap:
         first = self.first(text)

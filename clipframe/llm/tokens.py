@@ -15,35 +15,46 @@ from functools import lru_cache
 import numpy as np
 
 _UNUSUAL = re.compile(r"[^\S \n]|[ \n] ")
+#: Places within a word where a token always ends: between a letter and punctuation, and around a single line feed.
+_BORDERS = re.compile(r"""(?<=[^\W\d_])(?=[,.;:!?'"])|(?<=\S)(?=\n)|(?<=\S\n)(?=\S)""")
 
 
-class Words(dict):
-    """Word to ``value(prefix + word)``; the first ``most`` words are remembered."""
+class Memory(dict):
+    """Key to ``value(key)``; the first ``most`` keys are remembered."""
 
-    def __init__(self, value: Callable, prefix: str, most: int):
+    def __init__(self, value: Callable, most: int):
         super().__init__()
-        self.value, self.prefix, self.most = value, prefix, most
+        self.value, self.most = value, most
 
-    def __missing__(self, word: str):
-        value = self.value(self.prefix + word)
+    def __missing__(self, key: str):
+        value = self.value(key)
         if len(self) < self.most:
-            self[word] = value
+            self[key] = value
         return value
 
 
 class ByWord:
-    """``value`` of the parts of a text, from memory where a word came before."""
+    """``value`` of a text, put together by ``join`` from the values of its parts.
 
-    def __init__(self, value: Callable, most: int = 500_000):
-        self.value, self.first, self.later = value, Words(value, "", most // 8), Words(value, " ", most)
+    ``most`` words and as many parts of words are remembered.
+    """
 
-    def __call__(self, text: str | None) -> Iterator:
+    def __init__(self, value: Callable, join: Callable, most: int = 400_000):
+        self.value, self.join = value, join
+        self.parts = Memory(value, most)
+        self.first = Memory(self._word, most // 8)
+        self.later = Memory(lambda word: self._word(" " + word), most)
+
+    def _word(self, word: str):
+        return self.join([self.parts[part] for part in _BORDERS.split(word)])
+
+    def __call__(self, text: str | None):
         if not text:
-            return iter(())
+            return self.join(())
         if _UNUSUAL.search(text):
-            return iter((self.value(text),))
+            return self.value(text)
         head, *rest = text.split(" ")
-        return iter((self.first[head], *map(self.later.__getitem__, rest)))
+        return self.join((self.first[head], *map(self.later.__getitem__, rest)))
 
 
 @lru_cache(2)
@@ -51,7 +62,7 @@ def _loaded(data: bytes) -> ByWord:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(data)
-    return ByWord(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
+    return ByWord(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), b"".join)
 
 
 class TokenizerFile:
@@ -67,4 +78,4 @@ class TokenizerFile:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers, without special tokens; null is empty."""
-        return map(b"".join, map(_loaded(self.data), texts))
+        return map(_loaded(self.data), texts)

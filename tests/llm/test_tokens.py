@@ -33,6 +33,7 @@ def texts() -> list[str | None]:
     words = ["".join(draw.choice(["th", "er", "on", "ti", "a", "queue", "x", "ü", "."]) for _ in range(draw.randint(1, 6))) for _ in range(300)]
     found = [None, "", " ", "a" * 5000, " " * 700, "ab" * 1500 + " end", "\n\n\n x", "x \n"]
     found += ["".join(draw.choice(ODD) for _ in range(draw.randint(1, 30))) for _ in range(400)]
+    found += ["".join(draw.choice([".", "\n", "ing", "é", "'s", ",", "B", " x", "½"]) for _ in range(draw.randint(1, 6))) for _ in range(2000)]
     found += [" ".join(draw.choices(words, k=draw.randint(1, 900))) for _ in range(40)]
     return found
 
