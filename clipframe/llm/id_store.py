@@ -42,7 +42,7 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(data) if len(data) >= 8 else None
 
 
-def write_id_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, sample: int = 400, block_docs: int = 2048) -> None:
+def write_id_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, sample: int = 400, block_docs: int = 1024) -> None:
     """Encode all ``docs`` (doc_id, text) and write them as a store to the new folder ``path``.
 
     Each document's ids end with ``end_id``; null and empty texts have only

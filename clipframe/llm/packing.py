@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 102
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40
         left: list[np.ndarray] = []
-        for batch in batches:
+        for batch in (batch.slice(at, 500) for batch in batches for at in range(0, len(batch), 500)):
             docs, starts, lengths, sums, totals = [], [], [], [], []
             for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
                 ids += end_id.to_bytes(4, "little")

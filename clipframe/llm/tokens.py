@@ -14,47 +14,34 @@ from functools import lru_cache
 
 import numpy as np
 
-_UNUSUAL = re.compile(r"[^\S \n]|[ \n] ")
+_UNUSUAL = re.compile(r"[^\S \n]|[ \n] |\0")
 #: Places within a word where a token always ends: between a letter and punctuation, and around a single line feed.
 _BORDERS = re.compile(r"""(?<=[^\W\d_])(?=[,.;:!?'"])|(?<=\S)(?=\n)|(?<=\S\n)(?=\S)""")
 
 
-class Memory(dict):
-    """Key to ``value(key)``; the first ``most`` keys are remembered."""
+class ByWord(dict):
+    """``value`` of a text, put together by ``join`` from the values of its words.
 
-    def __init__(self, value: Callable, most: int):
+    The first ``most`` words and parts of words are remembered.
+    """
+
+    def __init__(self, value: Callable, join: Callable, most: int = 300_000):
         super().__init__()
-        self.value, self.most = value, most
+        self.value, self.join, self.most = value, join, most
 
-    def __missing__(self, key: str):
-        value = self.value(key)
+    def __missing__(self, word: str):
+        parts = _BORDERS.split(word)
+        value = self.value(word) if len(parts) == 1 else self.join([self[part] for part in parts])
         if len(self) < self.most:
-            self[key] = value
+            self[word] = value
         return value
 
-
-class ByWord:
-    """``value`` of a text, put together by ``join`` from the values of its parts.
-
-    ``most`` words and as many parts of words are remembered.
-    """
-
-    def __init__(self, value: Callable, join: Callable, most: int = 400_000):
-        self.value, self.join = value, join
-        self.parts = Memory(value, most)
-        self.first = Memory(self._word, most // 8)
-        self.later = Memory(lambda word: self._word(" " + word), most)
-
-    def _word(self, word: str):
-        return self.join([self.parts[part] for part in _BORDERS.split(word)])
-
     def __call__(self, text: str | None):
         if not text:
             return self.join(())
         if _UNUSUAL.search(text):
             return self.value(text)
-        head, *rest = text.split(" ")
-        return self.join((self.first[head], *map(self.later.__getitem__, rest)))
+        return self.join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
 
 @lru_cache(2)
