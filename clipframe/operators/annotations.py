@@ -8,6 +8,8 @@ for a clip's glance task are expanded to frames.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,8 +101,9 @@ def usable_epochs(pivot: DataFrame) -> DataFrame:
     return pivot.where(ok).select("sample_id", "framecount_glance")
 
 
-def task_frames(documents: DataFrame, pivot: DataFrame, task: str = "glance") -> DataFrame:
-    """Frames of the dataset and video chosen for each clip's task: sample_id, frame, label.
+def task_frames(documents: DataFrame, pivot: DataFrame, task: str = "glance",
+                columns: Sequence[str] = ("sample_id", "frame", "label")) -> DataFrame:
+    """Frames of the dataset and video chosen for each clip's task, as ``columns``.
 
     Only the chosen documents are expanded; all re-exports of the pair count.
     """
@@ -110,7 +113,7 @@ def task_frames(documents: DataFrame, pivot: DataFrame, task: str = "glance") ->
         F.col(f"filename_{task}").alias("filename"),
     )
     docs = documents.join(chosen, ["sample_id", "dataset_norm", "filename"], "left_semi")
-    return expand_segments(valid_segments(docs)).select("sample_id", "frame", "label")
+    return expand_segments(valid_segments(docs)).select(*columns)
 
 
 def round_documents(exports: DataFrame, round_name: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -122,15 +125,17 @@ def round_documents(exports: DataFrame, round_name: str, layout: Layout = DEFAUL
 def ingest_round(exports: DataFrame, trips: DataFrame, delivered: DataFrame, round_name: str,
                  layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Glance labels of one export round for delivered epochs: file, frame, label (a multiset)."""
-    docs = round_documents(exports, round_name, layout)
-    pivot = pivot_tasks(summarize_epochs(docs))
-    frames = task_frames(docs, pivot)
-    keyed = frames.withColumns(sample_parts("sample_id"))
+    docs = delivered_documents(round_documents(exports, round_name, layout), trips, delivered)
+    return task_frames(docs, pivot_tasks(summarize_epochs(docs)), columns=("file", "frame", "label"))
+
+
+def delivered_documents(documents: DataFrame, trips: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Documents of delivered epochs, with the epoch's ``file``."""
     lookup = trips.select("trip_id", "trip_label_share").where(F.col("trip_id").isNotNull()).dropDuplicates(["trip_id"])
-    named = keyed.join(lookup, "trip_id").withColumn(
-        "file", F.concat(F.col("trip_label_share"), F.lit("_"), F.col("start_frame").cast("string"))
-    )
-    return named.join(delivered.select("file"), "file", "left_semi").select("file", "frame", "label")
+    keys = documents.select("sample_id").distinct().withColumns(sample_parts("sample_id"))
+    file = F.concat(F.col("trip_label_share"), F.lit("_"), F.col("start_frame").cast("string"))
+    named = keys.join(lookup, "trip_id").select("sample_id", file.alias("file"))
+    return documents.join(named.join(delivered.select("file"), "file", "left_semi"), "sample_id")
 
 
 def export_duplicates(documents: DataFrame) -> DataFrame:

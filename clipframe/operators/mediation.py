@@ -96,9 +96,10 @@ def _unresolved() -> F.Column:
     return F.count_if(F.coalesce(F.col("bad_match"), F.lit(False)) & F.col("decided").isNull())
 
 
-def agreement_summary(mediated: DataFrame) -> DataFrame:
+def agreement_summary(mediated: DataFrame, skip_nulls: bool = False) -> DataFrame:
     """One row: for bad_match, old_label_match and new_label_match, the count and percent
-    of true values (NULL if any value is NULL), plus n_unresolved disputes.
+    of true values, plus n_unresolved disputes. A column with any NULL has NULL
+    figures; with ``skip_nulls`` they are over its other values.
 
     Percents are 100 * share rounded to 2 decimals, half to even; an empty
     input gives sums 0 and NULL percents.
@@ -106,9 +107,9 @@ def agreement_summary(mediated: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     aggs = []
     for c in MATCH_COLUMNS:
-        complete = F.count(c) == n
+        complete = F.lit(True) if skip_nulls else F.count(c) == n
         aggs.append(F.when(complete, count_true(c)).alias(f"{c}_sum"))
-        aggs.append(F.when(complete, pct_half_even(count_true(c), n)).alias(f"{c}_pct"))
+        aggs.append(F.when(complete, pct_half_even(count_true(c), F.count(c) if skip_nulls else n)).alias(f"{c}_pct"))
     aggs.append(_unresolved().alias("n_unresolved"))
     return mediated.agg(*aggs)
 

@@ -21,6 +21,7 @@ from clipframe.sources.annotations import distinct_documents
 from clipframe.sources.decisions import read_decisions
 from clipframe.sources.labels import read_label_files
 from clipframe.sources.tables import read_table
+from clipframe.sources.writers import write_table
 
 
 class Study:
@@ -108,6 +109,12 @@ class Study:
         return med.mediate(self.aligned, self.current_decisions)
 
 
+def compute_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` saved in a fresh run folder and read back, for results that are used twice."""
+    path = write_table(df, new_run_dir(df.sparkSession, job))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """The caller's output folder, or a fresh run folder under the shared folder."""
     return out_dir.rstrip("/") if out_dir else new_run_dir(spark, job)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from clipframe.layout import DEFAULT_LAYOUT, Layout
 from clipframe.operators import mediation as med
 from clipframe.operators import reconcile as rec
-from clipframe.plans.common import Study, output_dir
+from clipframe.plans.common import Study, compute_once, output_dir
 from clipframe.plans.reconcile import reconcile_label_sets
 from clipframe.sources.decisions import read_decision_sheet
 from clipframe.sources.decisions import read_decisions as _read_decisions
 from clipframe.sources.tables import SCHEMAS
-from clipframe.sources.writers import read_latest, write_epoch_csvs, write_table, write_version
+from clipframe.sources.writers import is_complete, read_latest, write_epoch_csvs, write_table, write_version
 
 
 def read_decisions(spark: SparkSession, root: str) -> DataFrame:
@@ -27,14 +27,16 @@ def upsert_review_decisions(spark: SparkSession, root: str, table_dir: str | Non
     ``table_dir``; each merge writes a new version holding the union of the
     previous history and the new rows, so an older decision never replaces a
     newer one and merging the same rows again changes nothing. The current
-    decision per (file, frame) is derived from the history.
+    decisions, one row per (file, frame), are saved as the newest version under
+    ``<table_dir>/current``.
     """
     out = output_dir(spark, table_dir, "current-decisions")
     incoming = Study(spark, root).decisions
-    previous = read_latest(spark, f"{out}/history")
+    previous = read_latest(spark, f"{out}/history", incoming.schema)
     history = incoming if previous is None else previous.select(*incoming.columns).unionByName(incoming)
     written = write_version(history.distinct(), f"{out}/history")
-    return med.upsert_review_decisions(spark.read.parquet(written))
+    current = med.upsert_review_decisions(spark.read.schema(history.schema).parquet(written))
+    return spark.read.schema(current.schema).parquet(write_version(current, f"{out}/current"))
 
 
 def apply_decisions(spark: SparkSession, root: str) -> DataFrame:
@@ -42,9 +44,9 @@ def apply_decisions(spark: SparkSession, root: str) -> DataFrame:
     return med.apply_decisions(Study(spark, root).mediated)
 
 
-def agreement_summary(spark: SparkSession, root: str) -> DataFrame:
+def agreement_summary(spark: SparkSession, root: str, skip_nulls: bool = False) -> DataFrame:
     """One-row agreement statistics over all aligned frames."""
-    return med.agreement_summary(Study(spark, root).mediated)
+    return med.agreement_summary(Study(spark, root).mediated, skip_nulls)
 
 
 def subject_agreement(spark: SparkSession, root: str) -> DataFrame:
@@ -75,18 +77,18 @@ def labelled_frames(spark: SparkSession, root: str, out_dir: str | None = None)
     """The delivered dataset: aligned frames' signals with their final label.
 
     Writes the table partitioned by epoch file under ``<out_dir>/labelled_frames``
-    and returns it as read back. Rows are already hash partitioned by file, so
-    each epoch's folder is written by one task.
+    and returns it as read back. Rows are dealt out by file, so each epoch's folder
+    is written by one task.
     """
     out = output_dir(spark, out_dir, "labelled-frames")
     frames = med.labelled_frames(Study(spark, root).mediated)
     path = write_table(frames.repartition("file"), f"{out}/labelled_frames", partition_by=["file"])
-    return spark.read.parquet(path).select(*frames.columns)
+    return spark.read.schema(frames.schema).parquet(path).select(*frames.columns)
 
 
 def mediate_final_labels(spark: SparkSession, root: str, out_dir: str | None = None,
                          aligned_path: str | None = None, layout: Layout = DEFAULT_LAYOUT,
-                         sheet_path: str | None = None) -> DataFrame:
+                         sheet_path: str | None = None, resume: bool = False) -> DataFrame:
     """Whole mediation job; returns (file, frame, label) of every aligned frame.
 
     Reads the aligned table saved by the reconcile job (``aligned_path``; when
@@ -95,20 +97,23 @@ def mediate_final_labels(spark: SparkSession, root: str, out_dir: str | None = N
     '<file>_glance.csv' (frame, label, in frame order) per epoch under
     ``annotation/mediated`` and saves the agreement summary under
     ``agreement_summary``. Decisions come from the landed table, or from a
-    filled-in decision sheet (CSV) at ``sheet_path``.
+    filled-in decision sheet (CSV) at ``sheet_path``. ``resume`` goes on in the
+    ``out_dir`` of a run that failed; finished tables there are used as they are.
     """
     out = output_dir(spark, out_dir, "mediate")
     if aligned_path is None:
-        reconcile_label_sets(spark, root, f"{out}/reconcile", layout)
         aligned_path = f"{out}/reconcile/aligned"
+        if not (resume and is_complete(spark, aligned_path)):
+            reconcile_label_sets(spark, root, f"{out}/reconcile", layout)
     aligned = spark.read.schema(rec.ALIGNED_SCHEMA).parquet(aligned_path)
     if sheet_path is None:
         sheet = spark.read.schema(SCHEMAS["review_decisions"]).parquet(f"{root.rstrip('/')}/review_decisions.parquet")
     else:
         sheet = read_decision_sheet(spark, sheet_path)
     decisions = _read_decisions(sheet)
-    mediated = med.mediate(aligned, med.upsert_review_decisions(decisions))
-    write_table(med.agreement_summary(mediated), f"{out}/agreement_summary")
+    mediated = compute_once(med.mediate(aligned, med.upsert_review_decisions(decisions)), "mediated-frames")
+    if not (resume and is_complete(spark, f"{out}/agreement_summary")):
+        write_table(med.agreement_summary(mediated), f"{out}/agreement_summary")
     final = mediated.select("file", "frame", mediated["mediated_label"].alias("label"))
-    write_epoch_csvs(final, f"{out}/annotation/mediated").count()
+    write_epoch_csvs(final, f"{out}/annotation/mediated", resume=resume).count()
     return final

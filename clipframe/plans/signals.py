@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clipframe.operators import signals as sig
-from clipframe.plans.common import Study, output_dir
+from clipframe.plans.common import Study, compute_once, output_dir
 from clipframe.sources.signals import automation_level as _level
 from clipframe.sources.signals import ingest_trip_signals as _ingest
 from clipframe.sources.signals import read_trip_csvs
@@ -33,8 +32,7 @@ def ingest_trip_signals(spark: SparkSession, root: str, out_dir: str | None = No
     rows = Study(spark, root).can_trip_rows if csv_path is None else read_trip_csvs(spark, csv_path)
     frames = _ingest(rows)
     path = write_table(frames, f"{out}/trip_frames", partition_by=["trip_label_share"])
-    back = spark.read.parquet(path)
-    return back.select(*[F.col(c) for c in frames.columns])
+    return spark.read.schema(frames.schema).parquet(path).select(*frames.columns)
 
 
 def clip_trip_signals(spark: SparkSession, root: str) -> DataFrame:
@@ -53,16 +51,19 @@ def automation_share_per_epoch(spark: SparkSession, root: str) -> DataFrame:
     return sig.automation_share_per_epoch(Study(spark, root).clips)
 
 
-def cut_signal_clips(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def cut_signal_clips(spark: SparkSession, root: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Cut every delivered epoch's signal clip and write it as its own CSV.
 
     Writes '<out_dir>/can/30Hz/<file>.csv' per epoch: the five clip columns in
     frame order, without the frame (a reader rebuilds it from the row position
-    and the start frame in the name). Returns the clip rows.
+    and the start frame in the name). Returns the clip rows, which are computed
+    once. ``resume`` goes on in the ``out_dir`` of a run that failed.
     """
     out = output_dir(spark, out_dir, "signal-clips")
-    clips = Study(spark, root).clips
-    write_epoch_csvs(clips, f"{out}/can/30Hz", columns=sig.CLIP_COLUMNS, order=("frame",), suffix=".csv").count()
+    clips = compute_once(Study(spark, root).clips, "signal-clip-rows")
+    write_epoch_csvs(
+        clips, f"{out}/can/30Hz", columns=sig.CLIP_COLUMNS, order=("frame",), suffix=".csv", resume=resume
+    ).count()
     return clips
 
 

@@ -62,6 +62,13 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path`` and the path as that file system sees it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system, system.makeQualified(hadoop)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/clipframe-runs/{job}-{uuid.uuid4().hex[:12]}"

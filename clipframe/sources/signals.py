@@ -110,45 +110,59 @@ def _positions(rows: DataFrame) -> DataFrame:
     split's first position. No step gathers a whole file in one task.
     """
     splits = rows.groupBy("_path", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    # One row per file split. The driver already holds every split in the scan's
-    # partition list, so this table is bounded by the plan itself and safe to broadcast.
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return rows.join(F.broadcast(splits), ["_path", "_block"]).withColumn(
+    return rows.join(splits, ["_path", "_block"]).withColumn(
         "_pos", (F.col("_before") + F.col("_seq") - F.col("_first")).cast("bigint")
     )
 
 
+#: Most columns that a raw CSV file may have.
+MAX_CSV_COLUMNS = 64
+
+
 def _scan_csv_positions(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    """The columns of ``types`` by the header of each file, which may order them in its own way."""
+    fields = [f"_c{i}" for i in range(MAX_CSV_COLUMNS)]
     raw = (
-        spark.read.option("header", "true")
+        spark.read.schema(", ".join(f"{f} string" for f in fields))
+        .option("header", "false")
         .option("nullValue", "NA")
         .option("ignoreLeadingWhiteSpace", "true")
         .option("ignoreTrailingWhiteSpace", "true")
-        .option("enforceSchema", "false")
         .option("recursiveFileLookup", "true")
         .csv(path)
     )
-    missing = [c for c in types if c not in raw.columns]
-    if missing:
-        raise ValueError(f"files under {path} lack columns {missing}")
-    positioned = raw.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        *[F.col(c).try_cast(t).alias(c) for c, t in types.items()],
+    positioned = _positions(
+        raw.select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_seq"),
+            F.array(*fields).alias("_values"),
+        )
     )
-    return _positions(positioned).withColumn(
-        "_path", F.url_decode(F.regexp_replace(F.regexp_replace("_path", r"^file:", ""), r"\+", "%2B"))
+    headers = positioned.groupBy("_path").agg(F.min_by("_values", "_pos").alias("_names"))
+    lacking = F.array_except(F.array(*map(F.lit, types)), F.col("_names"))
+    problem = F.concat(F.col("_path"), F.lit(" lacks columns "), F.array_join(lacking, ", "))
+    headers = headers.withColumn("_names", F.when(F.size(lacking) == 0, F.col("_names")).otherwise(F.raise_error(problem)))
+
+    def value(name: str, kind: str) -> F.Column:
+        return F.get("_values", (F.array_position("_names", F.lit(name)) - 1).cast("int")).try_cast(kind).alias(name)
+
+    rows = positioned.where(F.col("_pos") > 0).join(headers, "_path")
+    return rows.select(
+        F.url_decode(F.regexp_replace(F.regexp_replace("_path", r"^file:/*", "/"), r"\+", "%2B")).alias("_path"),
+        (F.col("_pos") - 1).alias("_pos"),
+        *[value(name, kind) for name, kind in types.items()],
     )
 
 
 def read_trip_csvs(spark: SparkSession, path: str) -> DataFrame:
     """Read whole-trip CSVs (with header) into landed rows: in_path, line_no and the six signals.
 
-    Columns are bound by header name, not position: every column is read as a
-    string, the six signals are picked by name and cast with ``try_cast`` (an
-    unparseable value becomes NULL). ``NA`` and empty fields are NULL. The line
+    Columns are bound by the header of each file, so files that order them
+    differently load together. Every column is read as a string and the six
+    signals are cast with ``try_cast`` (an unparseable value becomes NULL). ``NA`` and empty fields are NULL. The line
     number is each row's 1-based position in its file, captured at the scan.
     """
     rows = _scan_csv_positions(spark, path, SIGNAL_TYPES)

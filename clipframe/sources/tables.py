@@ -95,16 +95,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a landed source table from ``<root>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-class Tables:
-    """Lazy access to the source tables of one tables folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
-            raise AttributeError(name)
-        return read_table(self.spark, self.root, name)

@@ -8,14 +8,17 @@ system, after Spark has grouped and ordered the rows.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipframe.session import file_system, shared_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, mode: str = "errorifexists") -> str:
     """Write a Parquet table; by default refuse to touch an existing path."""
@@ -49,24 +52,29 @@ def write_version(df: DataFrame, root: str, partition_by: Sequence[str] | None =
     return write_table(df, path, partition_by)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table at ``path`` was written to its end."""
+    system, _ = file_system(spark, path)
+    return system.exists(file_system(spark, f"{path}/_SUCCESS")[1])
+
+
 def latest_version_path(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete version of a snapshot table, or None."""
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except Exception:  # no version written yet
-        return None
-    versions = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith("version="):
-                versions.add(int(part.split("=", 1)[1]))
-    if not versions:
+    """Path of the newest complete version of a snapshot table, or None.
+
+    A version whose write never finished is passed over. Only the version
+    folders are listed, and an error of the storage is raised: it never counts
+    as an empty table.
+    """
+    system, path = file_system(spark, root)
+    if not system.exists(path):
         return None
-    return f"{root.rstrip('/')}/version={max(versions)}"
+    names = [status.getPath().getName() for status in system.listStatus(path)]
+    versions = sorted((int(name[8:]) for name in names if re.fullmatch("version=[0-9]+", name)), reverse=True)
+    return next((v for n in versions if is_complete(spark, v := f"{root.rstrip('/')}/version={n}")), None)
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The latest version of a snapshot table, or None when there is none."""
+    """The latest complete version of a snapshot table, or None when there is none."""
     path = latest_version_path(spark, root)
     if path is None:
         return None
@@ -74,12 +82,28 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
-def _filesystem(root: str):
-    from pyarrow import fs
+def arrow_location(qualified: str) -> str:
+    """The location that pyarrow knows a fully qualified Hadoop path by.
+
+    Local paths lose their scheme; the s3a and s3n connectors are s3 there.
+    """
+    scheme, _, rest = qualified.partition(":")
+    if scheme == "file":
+        return "/" + rest.lstrip("/")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}"
 
-    if "://" in root:
-        return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), root
+
+def shared_location(spark: SparkSession, root: str) -> str:
+    """``root`` for pyarrow, resolved once with Spark's default file system.
+
+    On a cluster a local path is refused unless it lies in the shared folder,
+    because each executor would write to a disk of its own.
+    """
+    qualified = file_system(spark, root)[1].toString()
+    if qualified.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        if not qualified.startswith(file_system(spark, shared_dir(spark))[1].toString() + "/"):
+            raise ValueError(f"{root} is a local folder; executors need a shared one")
+    return arrow_location(qualified)
 
 
 def write_epoch_csvs(
@@ -89,6 +113,7 @@ def write_epoch_csvs(
     columns: Sequence[str] = ("frame", "label"),
     order: Sequence[str] = ("frame",),
     suffix: str = "_glance.csv",
+    resume: bool = False,
 ) -> DataFrame:
     """Write one CSV per key value, '<root>/<key><suffix>', rows sorted by ``order``.
 
@@ -96,45 +121,46 @@ def write_epoch_csvs(
     manifest is evaluated (e.g. ``count()``). Each epoch is one group of at
     most a few thousand rows, written by one task; the file is first written
     under a hidden temporary name and then moved into place, so a retried or
-    speculative task leaves one complete file. NULL is written as 'NA'. The
-    ``order`` columns need not be among the written ``columns``. Like Spark's
-    default save mode, an existing ``root`` is refused.
+    speculative task leaves one complete file. NULL is written as 'NA' and NaN
+    as 'NaN'. The ``order`` columns need not be among the written ``columns``.
+    Like Spark's default save mode, an existing ``root`` is refused; with
+    ``resume`` a job that failed there goes on and writes its files anew.
     """
     columns = list(columns)
     order = list(order)
     root = root.rstrip("/")
-    from pyarrow.fs import FileType
-
-    filesystem, base = _filesystem(root)
-    if filesystem.get_file_info(base).type != FileType.NotFound:
+    location = shared_location(df.sparkSession, root)
+    system, path = file_system(df.sparkSession, root)
+    if not resume and system.exists(path):
         raise FileExistsError(f"{root} already exists")
 
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Self-contained (no module-level helpers), so executors need only pandas and pyarrow.
+    def write_group(rows: pa.Table) -> pa.Table:
+        # Self-contained (no module-level helpers), so executors need only pyarrow.
+        import csv
+        import io
+
         from pyarrow import fs
 
-        filesystem, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
+        filesystem, base = fs.FileSystem.from_uri(location) if "://" in location else (fs.LocalFileSystem(), location)
         filesystem.create_dir(base, recursive=True)
-        name = str(pdf[key].iloc[0])
-        body = pdf.sort_values(order, kind="stable")[columns]
+        name = str(rows[key][0])
+        ordered = rows.sort_by([(c, "ascending") for c in order])
+        text = io.StringIO()
+        lines = csv.writer(text, lineterminator="\n")
+        lines.writerow(columns)
+        cells = [["NA" if v is None else "NaN" if v != v else v for v in ordered[c].to_pylist()] for c in columns]
+        lines.writerows(zip(*cells))
         target = f"{base}/{name}{suffix}"
         temporary = f"{base}/.{name}{suffix}.{uuid.uuid4().hex}.tmp"
         with filesystem.open_output_stream(temporary) as out:
-            out.write(body.to_csv(index=False, na_rep="NA", lineterminator="\n").encode("utf-8"))
+            out.write(text.getvalue().encode("utf-8"))
         filesystem.move(temporary, target)
-        return pd.DataFrame({key: [name], "path": [f"{root}/{name}{suffix}"], "n_rows": [len(body)]})
-
-    schema = T.StructType(
-        [
-            T.StructField(key, T.StringType()),
-            T.StructField("path", T.StringType()),
-            T.StructField("n_rows", T.LongType()),
-        ]
-    )
+        return pa.table({key: [name], "path": [f"{root}/{name}{suffix}"], "n_rows": pa.array([len(rows)], pa.int64())})
+
     needed = list(dict.fromkeys([key, *columns, *order]))
     return (
         df.select(*needed)
         .where(F.col(key).isNotNull())
         .groupBy(key)
-        .applyInPandas(write_group, schema)
+        .applyInArrow(write_group, f"{key} string, path string, n_rows long")
     )

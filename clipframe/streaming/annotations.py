@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipframe.plans.common import output_dir
 from clipframe.sources.annotations import distinct_documents, expand_segments, valid_segments
+from clipframe.sources.tables import table_path
 from clipframe.streaming.common import read_landing, run
 
 FRAME_COLUMNS = ("in_path", "dataset_norm", "filename", "sample_id", "frame", "label")
@@ -25,19 +26,18 @@ def annotation_frames_stream(exports: DataFrame) -> DataFrame:
 def land_annotation_exports(spark: SparkSession, source: str, out_dir: str, pattern: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Expand all landed documents not yet seen; return the frame table so far."""
-    exports = read_landing(spark, source, "annotation_exports", pattern, max_files_per_trigger)
+    frames = annotation_frames_stream(read_landing(spark, source, "annotation_exports", pattern, max_files_per_trigger))
     query = (
-        annotation_frames_stream(exports)
-        .writeStream.format("parquet")
+        frames.writeStream.format("parquet")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/annotation_frames")
         .trigger(availableNow=True)
         .start(f"{out_dir}/annotation_frames")
     )
     run(query)
-    return spark.read.parquet(f"{out_dir}/annotation_frames").select(*FRAME_COLUMNS)
+    return spark.read.schema(frames.schema).parquet(f"{out_dir}/annotation_frames")
 
 
 def stream_annotation_exports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Expand the ``annotation_exports`` files of a tables folder incrementally into a fresh run folder."""
+    """Expand the ``annotation_exports`` table incrementally into a fresh run folder."""
     out = output_dir(spark, out_dir, "stream-annotations")
-    return land_annotation_exports(spark, root, out, pattern="annotation_exports*.parquet")
+    return land_annotation_exports(spark, table_path(root, "annotation_exports"), out)

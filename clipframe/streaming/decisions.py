@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 
 from clipframe.operators.mediation import CURRENT_COLUMNS
 from clipframe.plans.common import output_dir
+from clipframe.session import file_system
 from clipframe.sources.decisions import read_decisions
+from clipframe.sources.tables import table_path
 from clipframe.streaming.common import read_landing, run
 
+CURRENT_SCHEMA = (
+    "file string, frame bigint, old_label string, new_label string, decided string, reviewer string, "
+    "decided_at timestamp, n_versions bigint"
+)
 VERSION_FIELDS = ("decided_at", "decided", "reviewer", "old_label", "new_label")
 
 
@@ -44,7 +50,10 @@ def latest_of_sets(sets: DataFrame) -> DataFrame:
 
 def current_decisions(spark: SparkSession, changes_path: str) -> DataFrame:
     """The current-decisions table: for each frame, its row from the latest batch."""
-    changes = spark.read.parquet(changes_path)
+    system, path = file_system(spark, changes_path)
+    if not system.exists(path):
+        return spark.createDataFrame([], CURRENT_SCHEMA)
+    changes = spark.read.schema(f"{CURRENT_SCHEMA}, batch_id bigint").parquet(changes_path)
     last = F.max(F.struct("batch_id", *CURRENT_COLUMNS[2:])).alias("_last")
     return changes.groupBy("file", "frame").agg(last).select(
         "file", "frame", *[F.col(f"_last.{c}").alias(c) for c in CURRENT_COLUMNS[2:]]
@@ -80,6 +89,6 @@ def apply_decision_stream(spark: SparkSession, source: str, out_dir: str, patter
 
 
 def stream_review_decisions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the ``review_decisions`` files of a tables folder incrementally in a fresh run folder."""
+    """Apply the ``review_decisions`` table incrementally in a fresh run folder."""
     out = output_dir(spark, out_dir, "stream-decisions")
-    return apply_decision_stream(spark, root, out, pattern="review_decisions*.parquet")
+    return apply_decision_stream(spark, table_path(root, "review_decisions"), out)

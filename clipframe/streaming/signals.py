@@ -1,48 +1,61 @@
 """Incremental landing of vehicle-bus rows into the trip frame table.
 
-Each (in_path, line_no) is appended once: the stream keeps the keys it has
-seen in its state store, so a block of lines that is sent again, however late,
-adds nothing. There is no watermark, because a resend may come at any time;
-the state is one key per trip line (use the RocksDB state store provider for
-large state). The Parquet sink commits each micro-batch through its log, so a
-restart neither loses nor repeats rows.
+Each (in_path, line_no) is appended once. A micro-batch removes its own repeats
+and what the table already has of the trips it touches, so a block of lines
+that is sent again, however late, adds nothing, and no state grows with the
+lines seen. A batch writes to partitions of its own and replaces only those, so
+one that runs again after a failure leaves the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipframe.plans.common import output_dir
+from clipframe.session import file_system
 from clipframe.sources.signals import FRAME_TABLE_COLUMNS, with_frame_keys
+from clipframe.sources.tables import table_path
 from clipframe.streaming.common import read_landing, run
 
 
-def trip_frames_stream(rows: DataFrame) -> DataFrame:
-    """Streaming frame rows: one per distinct (in_path, line_no), typed and keyed."""
-    return with_frame_keys(rows.dropDuplicates(["in_path", "line_no"])).select(*FRAME_TABLE_COLUMNS)
-
-
 def land_trip_signals(spark: SparkSession, source: str, out_dir: str, pattern: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all landed files not yet seen and return the frame table so far.
 
-    ``out_dir`` holds the table (``trip_frames``, partitioned by trip) and the
-    checkpoint; calling again with the same ``out_dir`` resumes.
+    ``out_dir`` holds the table (``trip_frames``, partitioned by trip and
+    batch) and the checkpoint; calling again with the same ``out_dir`` resumes.
     """
+    table = f"{out_dir}/trip_frames"
     rows = read_landing(spark, source, "can_trip_rows", pattern, max_files_per_trigger)
+    schema = with_frame_keys(rows).select(*FRAME_TABLE_COLUMNS).schema.add("batch_id", "long")
+
+    def landed() -> DataFrame:
+        system, path = file_system(spark, table)
+        return spark.read.schema(schema).parquet(table) if system.exists(path) else spark.createDataFrame([], schema)
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        batch = with_frame_keys(batch).select(*FRAME_TABLE_COLUMNS).distinct()
+        trips = batch.select("trip_label_share").distinct()
+        before = landed().where(F.col("batch_id") < batch_id).join(trips, "trip_label_share", "left_semi")
+        (
+            batch.join(before.select("trip_label_share", "in_path", "frame"), ["trip_label_share", "in_path", "frame"], "left_anti")
+            .select(*FRAME_TABLE_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("trip_label_share", "batch_id").parquet(table)
+        )
+
     query = (
-        trip_frames_stream(rows)
-        .writeStream.format("parquet")
+        rows.writeStream.foreachBatch(write_new)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/trip_frames")
-        .partitionBy("trip_label_share")
         .trigger(availableNow=True)
-        .start(f"{out_dir}/trip_frames")
+        .start()
     )
     run(query)
-    return spark.read.parquet(f"{out_dir}/trip_frames").select(*FRAME_TABLE_COLUMNS)
+    return landed().select(*FRAME_TABLE_COLUMNS)
 
 
 def stream_trip_signals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Land the ``can_trip_rows`` files of a tables folder incrementally into a fresh run folder."""
+    """Land the ``can_trip_rows`` table incrementally into a fresh run folder."""
     out = output_dir(spark, out_dir, "stream-trip-signals")
-    return land_trip_signals(spark, root, out, pattern="can_trip_rows*.parquet")
+    return land_trip_signals(spark, table_path(root, "can_trip_rows"), out)
