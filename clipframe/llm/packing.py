@@ -73,15 +73,15 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
     return window, offset, int(n)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024, words: int = 800_000) -> DataFrame:
     """Pieces (``PIECES``) of all ``docs`` (doc_id, text), packed into sequences of ``size`` ids.
 
     Each document is its ids without special tokens and then ``end_id``; null
     and empty texts are ``end_id`` alone. Pieces of a document cover its ids
     without a gap, and pieces of a sequence follow each other from offset 0.
-    Repeated rows are packed each. An empty table has no pieces.
+    Repeated rows are packed each. Each Python process remembers the ids of ``words`` words. An empty table has no pieces.
     """
-    encoder = TokenizerFile.read(tokenizer)
+    encoder = TokenizerFile.read(tokenizer, words)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40

@@ -45,24 +45,27 @@ class ByWord(dict):
 
 
 @lru_cache(2)
-def _loaded(data: bytes) -> ByWord:
+def _loaded(data: bytes, most: int) -> ByWord:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(data)
-    return ByWord(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), b"".join)
+    return ByWord(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), b"".join, most)
 
 
 class TokenizerFile:
-    """Content of a tokenizers file, which tasks load once per Python process."""
+    """Content of a tokenizers file, which tasks load once per Python process.
 
-    def __init__(self, data: bytes):
-        self.data = data
+    A process remembers ``words`` words, at about 200 bytes each.
+    """
+
+    def __init__(self, data: bytes, words: int):
+        self.data, self.words = data, words
 
     @classmethod
-    def read(cls, path: str) -> TokenizerFile:
+    def read(cls, path: str, words: int = 800_000) -> TokenizerFile:
         with open(path, "rb") as file:
-            return cls(file.read())
+            return cls(file.read(), words)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers, without special tokens; null is empty."""
-        return map(_loaded(self.data), texts)
+        return map(_loaded(self.data, self.words), texts)

@@ -42,7 +42,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
 def training_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0)
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0, words=300_000)
 
 
 STAGES = [
