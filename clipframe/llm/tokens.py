@@ -49,7 +49,23 @@ def _loaded(data: bytes, most: int) -> ByWord:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(data)
-    return ByWord(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), b"".join, most)
+
+    def piece(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+
+    space, lowers = piece(" A")[:-1], piece("A") == "a"
+
+    def ids(text: str) -> bytes:
+        word = text.removeprefix(" ")
+        if word.isascii() and word.isalpha():  # one piece as it is, so the library's model can take it at once
+            word = (space if text[0] == " " else "") + (word.lower() if lowers else word)
+            found = [token.id for token in tokenizer.model.tokenize(word)]
+        else:
+            found = tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(found, "<u4").tobytes()
+
+    return ByWord(ids, b"".join, most)
 
 
 class TokenizerFile:
