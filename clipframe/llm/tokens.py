@@ -16,7 +16,8 @@ import numpy as np
 
 _UNUSUAL = re.compile(r"[^\S \n]|[ \n] |\0")
 #: Places within a word where a token always ends: between a letter and punctuation, and around a single line feed.
-_BORDERS = re.compile(r"""(?<=[^\W\d_])(?=[,.;:!?'"])|(?<=\S)(?=\n)|(?<=\S\n)(?=\S)""")
+#: A capital I with a dot is left out, since lower-casing makes it end in a mark, which is no letter.
+_BORDERS = re.compile(r"""(?<=[^\W\d_İ])(?=[,.;:!?'"])|(?<=\S)(?=\n)|(?<=\S\n)(?=\S)""")
 
 
 class ByWord(dict):

@@ -16,6 +16,7 @@ from clipframe.llm.byte_bpe import PATTERN, ByteBpe, RankQueue, encode_documents
 from clipframe.llm.id_store import read_id_store, write_id_store
 from clipframe.llm.packing import best_fit_decreasing, pack_documents
 from clipframe.llm.token_counts import TokenCounter, count_tokens
+from clipframe.llm.tokens import TokenizerFile
 
 #: Invented pieces of text that tokenizers split in unusual ways.
 ODD = [" ", "  ", "\n", "\r\n", "\t", "\x1c", " ", "\x85", "　", "é", "ß", "日本", "'s", "'", "12", "½", "!!", "a", "B", "the", "ing",
@@ -88,6 +89,18 @@ def test_count_tokens_over_a_table(docs, texts):
     assert rows == {i: len((t or "").encode()) for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_words_with_any_latin_letter_equal_the_library(name):
+    path, draw = tokenizer_file(name), random.Random(3)
+    letters = [c for c in map(chr, range(0x250)) if c.isalpha()]
+    ends = ["", "$$$", ",&&&", "#a", "*", "%5", "&<|endoftext|>", "'s", "\nÄb"]
+    words = ["".join(draw.choices(letters, k=draw.randint(1, 6))) + draw.choice(ends) for _ in range(3000)]
+    words += [f"{c}, {c}b {c}" for c in letters]
+    library = Tokenizer.from_file(path)
+    for word, ids in zip(words, TokenizerFile.read(path).encode(words)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids, word
+
+
 def test_id_store_round_trip(spark, docs, texts, tmp_path):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
