@@ -11,13 +11,12 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-
-import numpy as np
+from struct import pack
 
 _UNUSUAL = re.compile(r"[^\S \n]|[ \n] |\0")
 #: Places within a word where a token always ends: between a letter and punctuation, and around a single line feed.
 #: A capital I with a dot is left out, since lower-casing makes it end in a mark, which is no letter.
-_BORDERS = re.compile(r"""(?<=[^\W\d_İ])(?=[,.;:!?'"])|(?<=\S)(?=\n)|(?<=\S\n)(?=\S)""")
+_BORDERS = re.compile(r"""(?<=[^\W\d_İ])(?=[,.;:!?'"#$%&*])|(?<=\S)(?=\n)|(?<=\S\n)(?=\S)""")
 
 
 class ByWord(dict):
@@ -31,7 +30,7 @@ class ByWord(dict):
         self.value, self.join, self.most = value, join, most
 
     def __missing__(self, word: str):
-        parts = _BORDERS.split(word)
+        parts = [word] if word[1:].isalpha() else _BORDERS.split(word)
         value = self.value(word) if len(parts) == 1 else self.join([self[part] for part in parts])
         if len(self) < self.most:
             self[word] = value
@@ -51,20 +50,23 @@ def _loaded(data: bytes, most: int) -> ByWord:
 
     tokenizer = Tokenizer.from_buffer(data)
 
-    def piece(text: str) -> str:
+    def pieces(text: str) -> list[str]:
         text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    space, lowers = piece(" A")[:-1], piece("A") == "a"
+    # What the model is given for each Latin letter within a word, and for the space before a word.
+    letters = {ord(c): pieces(f"a{c}a") for c in map(chr, range(0x250)) if c.isalpha()}
+    letters = {c: found[0][1:-1] for c, found in letters.items() if len(found) == 1}
+    space, plain = pieces(" a")[0][:-1], re.compile(f"[{''.join(map(chr, letters))}]+").fullmatch
 
     def ids(text: str) -> bytes:
         word = text.removeprefix(" ")
-        if word.isascii() and word.isalpha():  # one piece as it is, so the library's model can take it at once
-            word = (space if text[0] == " " else "") + (word.lower() if lowers else word)
-            found = [token.id for token in tokenizer.model.tokenize(word)]
+        if plain(word):  # one piece, so the library's model can take it at once
+            word = word.translate(letters)
+            found = [token.id for token in tokenizer.model.tokenize(space + word if text[0] == " " else word)]
         else:
             found = tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(found, "<u4").tobytes()
+        return pack(f"<{len(found)}I", *found)
 
     return ByWord(ids, b"".join, most)
 
