@@ -73,7 +73,7 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
     return window, offset, int(n)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024, words: int = 800_000) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024, words: int = 1_600_000) -> DataFrame:
     """Pieces (``PIECES``) of all ``docs`` (doc_id, text), packed into sequences of ``size`` ids.
 
     Each document is its ids without special tokens and then ``end_id``; null

@@ -81,7 +81,7 @@ class TokenizerFile:
         self.data, self.words = data, words
 
     @classmethod
-    def read(cls, path: str, words: int = 800_000) -> TokenizerFile:
+    def read(cls, path: str, words: int = 1_600_000) -> TokenizerFile:
         with open(path, "rb") as file:
             return cls(file.read(), words)
 
