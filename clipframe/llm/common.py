@@ -43,16 +43,6 @@ def row_key() -> list:
     return [F.col("doc_id").alias("key_id"), F.xxhash64("text").alias("key_text")]
 
 
-def keyed_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """``docs`` whose (doc_id, text) key is (``left_semi``) or isn't (``left_anti``) in ``keys``.
-
-    Only these join types, so no column is added and names can't clash. Spark
-    broadcasts ``keys`` if their size allows it and else sorts both sides.
-    """
-    match = docs["doc_id"].eqNullSafe(keys["key_id"]) & (F.xxhash64(docs["text"]) == keys["key_text"])
-    return docs.join(keys, match, how)
-
-
 def slices(texts: Iterable[str], most: int = 1 << 20) -> Iterator[tuple[list[int], list[str]]]:
     """Groups of text slices of about ``most`` characters, each with its text's number.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipframe.llm.common import keyed_rows, row_key, saved
+from clipframe.llm.common import free_name, saved
 
 WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]"
@@ -55,20 +55,22 @@ def repeated_words(of: Column) -> Column:
     return F.when(F.size(of) <= WINDOW, F.lit(0).cast("long")).otherwise(hashed)
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """(key_id, key_text, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed) per row."""
+def document_statistics(docs: DataFrame, *also: str) -> DataFrame:
+    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed) per row, and the columns ``also``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
-    split = docs.select(*row_key(), text.alias("text"), words(text).alias("words"), lines.alias("lines"))
+    split = docs.select("doc_id", text.alias("text"), words(text).alias("words"), lines.alias("lines"), *also)
     counted = split.select(
-        "key_id", "key_text",
+        "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
+        *also,
     )
-    return counted.withColumn("base_failed", too_poor(F.col("n_words"), F.col("n_repeat_words")))
+    failed = too_poor(F.col("n_words"), F.col("n_repeat_words")).alias("base_failed")
+    return counted.select(*[c for c in counted.columns if c not in also], failed, *also)
 
 
 def too_poor(n_words: Column, n_repeat_words: Column) -> Column:
@@ -76,84 +78,61 @@ def too_poor(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < 20) | (100 * n_repeat_words > 30 * n_words)
 
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: document key, host, position, line and context hashes, words.
-
-    Lines are compared within their host (``source``), in lower case and with
-    single spaces. ``context`` is a hash of the lines before and after.
-    """
-    normal = F.filter(
-        F.transform(F.split("text", "\n"), lambda x: F.btrim(F.regexp_replace(F.lower(x), r"[\x20\x09-\x0D]+", " "))), lambda x: x != ""
-    )
-    hashed = F.transform(normal, lambda x: F.struct(F.xxhash64(F.col("source"), x).alias("line"), F.size(F.split(x, " ")).alias("words")))
-    in_context = _let(
-        hashed,
-        lambda lines: F.transform(
-            lines,
-            lambda x, i: F.struct(
-                i.alias("position"), x["line"].alias("line"), x["words"].alias("words"),
-                F.xxhash64(F.get(lines, i - 1)["line"], F.get(lines, i + 1)["line"]).alias("context"),
-            ),
-        ),
-    )
-    rows = docs.where("text is not null").select(*row_key(), F.col("source").alias("host"), F.explode(in_context).alias("x"))
-    return rows.select("key_id", "key_text", "host", "x.*")
+def _line_hash(host: Column, line: Column) -> Column:
+    """Hash of a line of ``host`` in lower case and with single spaces; null if it has no word."""
+    plain = F.btrim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]+", " "))
+    return _let(plain, lambda x: F.when(x != "", F.xxhash64(host, x)))
 
 
-def frequent_lines(lines: DataFrame, hosts: DataFrame, least_documents: int, share: float) -> DataFrame:
-    """Hashes of the lines that stand in more documents of their host than the limit.
+def frequent_lines(docs: DataFrame, least_documents: int, share: float) -> DataFrame:
+    """(host, lines) with the hashes of the lines that too many documents of a host (``source``) hold.
 
-    The limit is ``share`` of the host's documents, ``least_documents`` at
-    least. Documents in which the line stands between the same two lines count
-    once: those are copies of one text, and what to do with copies isn't
-    decided here.
+    Documents with the same lines are copies of one text and count as one; what
+    to do with copies isn't decided here. The limit is ``share`` of the host's
+    documents, but ``least_documents`` at least, or half of the documents where
+    that is less. Two documents never make a line frequent: they may as well be
+    two versions of one text.
     """
-    counted = (
-        lines.groupBy("host", "line", "context").agg(F.min(F.struct("key_id", "key_text")).alias("document"))
-        .groupBy("host", "line", "document").agg(F.count("*").alias("n"))
-        .groupBy("host", "line").agg(F.count("*").alias("documents"))
-    )
-    limits = hosts.select(F.col("host").alias("of"), F.greatest(F.lit(float(least_documents)), F.col("rows") * share).alias("most"))
-    return counted.join(limits, F.col("host").eqNullSafe(F.col("of")) & (F.col("documents") > F.col("most"))).select("line")
+    hashes = F.filter(F.transform(F.split("text", "\n"), lambda x: _line_hash(F.col("source"), x)), lambda x: x.isNotNull())
+    texts = saved(docs.where("text is not null").select(F.col("source").alias("host"), hashes.alias("lines")).distinct(), "distinct-documents")
+    least = F.greatest(F.least(F.lit(float(least_documents)), F.col("count") / 2), F.lit(2.0))
+    limits = texts.groupBy("host").count().select(F.col("host").alias("of"), F.greatest(F.col("count") * share, least).alias("most"))
+    counted = texts.select("host", F.explode(F.array_distinct("lines")).alias("line")).groupBy("host", "line").count().where("count > 2")
+    often = counted.join(saved(limits, "host-limits"), F.col("host").eqNullSafe(F.col("of")) & (F.col("count") > F.col("most")))
+    return saved(often.groupBy("host").agg(F.collect_set("line").alias("lines")), "frequent-lines")
 
 
-def depleted_documents(docs: DataFrame, least_documents: int = 50, share: float = 0.01, least_left: float = 0.3) -> DataFrame:
-    """(key_id, key_text) of documents that keep under ``least_left`` of their words without frequent lines.
+def without_frequent_lines(docs: DataFrame, name: str, least_documents: int = 50, share: float = 0.01) -> DataFrame:
+    """``docs`` and a column ``name``: the text without the frequent lines of its source."""
+    host, lines = free_name(docs, "host_of_lines"), free_name(docs, "lines_to_remove")
+    found = frequent_lines(docs.select("text", "source"), least_documents, share).toDF(host, lines)
+    left = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains(lines, _line_hash(F.col("source"), x)), F.lit(False)))
+    cleaned = F.when(F.col(lines).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    return docs.join(found, docs["source"].eqNullSafe(found[host]), "left").select(*docs.columns, cleaned.alias(name))
 
-    Only lines that occur over ``least_documents`` times at all are looked at
-    closely; for the others a count settles it.
-    """
-    lines = saved(document_lines(docs), "document-lines")
-    often = saved(lines.groupBy("line").count().where(F.col("count") > least_documents).select("line"), "repeated-lines")
-    repeated = saved(lines.join(often, "line", "left_semi"), "lines-to-check")
-    hosts = docs.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("rows"))
-    removed = (
-        repeated.join(saved(frequent_lines(repeated, hosts, least_documents, share), "frequent-lines"), "line", "left_semi")
-        .groupBy("key_id", "key_text", "position").agg(F.max("words").alias("words"))
-        .groupBy("key_id", "key_text").agg(F.sum("words").alias("removed"))
-    )
-    total = lines.join(removed.select("key_id", "key_text"), ["key_id", "key_text"], "left_semi")
-    total = total.groupBy("key_id", "key_text", "position").agg(F.max("words").alias("words"))
-    total = total.groupBy("key_id", "key_text").agg(F.sum("words").alias("words"))
-    depleted = removed.join(total, ["key_id", "key_text"]).where(F.col("words") - F.col("removed") < least_left * F.col("words"))
-    return saved(depleted.select("key_id", "key_text"), "depleted-documents")
+
+def depleted(n_words: Column, n_left: Column, least_left: float) -> Column:
+    """Whether under ``least_left`` of a text's words are left without its frequent lines."""
+    return n_left < least_left * n_words
 
 
-def judge_documents(docs: DataFrame, **limits) -> DataFrame:
+def judge_documents(docs: DataFrame, least_left: float = 0.3, **limits) -> DataFrame:
     """Statistics and verdict of every row of ``docs`` (doc_id, text, source).
 
     ``kept`` is false for texts that are too poor and for documents that
     frequent lines of their source make up almost wholly. Null and empty texts
-    have no words and fail. Repeated rows share their verdict. Rows with a null
-    doc_id are judged on their own statistics alone.
+    have no words and fail.
     """
-    depleted = depleted_documents(docs, **limits).withColumn("depleted", F.lit(True))
-    judged = document_statistics(docs).join(depleted, ["key_id", "key_text"], "left")
-    kept = ~F.col("base_failed") & F.col("depleted").isNull()
-    return judged.select(F.col("key_id").alias("doc_id"), *judged.columns[2:-1], kept.alias("kept"))
+    cleaned = without_frequent_lines(docs.select("doc_id", "text", "source"), "clean_text", **limits)
+    judged = document_statistics(cleaned, "clean_text")
+    kept = ~F.col("base_failed") & ~depleted(F.col("n_words"), F.size(words(F.col("clean_text"))), least_left)
+    return judged.select(*judged.columns[:-1], kept.alias("kept"))
 
 
-def keep_good(docs: DataFrame, **limits) -> DataFrame:
+def keep_good(docs: DataFrame, least_left: float = 0.3, **limits) -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps; all columns stay as they are."""
-    good = _let(words(docs["text"]), lambda w: ~too_poor(F.size(w), repeated_words(w)))
-    return keyed_rows(docs.where(good), depleted_documents(docs.select("doc_id", "text", "source"), **limits), "left_anti")
+    name = free_name(docs, "clean_text")
+    good = _let(words(F.col("text")), lambda w: ~too_poor(F.size(w), repeated_words(w)))
+    whole = ~depleted(F.size(words(F.col("text"))), F.size(words(F.col(name))), least_left)
+    cleaned = without_frequent_lines(docs, name, **limits).where(good).where(whole)
+    return cleaned.select(*docs.columns)

@@ -59,6 +59,14 @@ def test_documents_made_of_frequent_lines_go(corpus):
     assert keep_good(corpus).columns == corpus.columns
 
 
+def test_lines_of_a_repeated_block_are_frequent(spark):
+    """Invented pages: a header of six lines and one own line, on a large and a small host."""
+    header = [" ".join(f"header{i}x{k}" for k in range(9)) for i in range(6)]
+    rows = [(n, "\n".join([*header, f"own line {n}"]), "small" if n < 12 else "large") for n in range(120)]
+    judged = judge_documents(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {(r.doc_id, r.kept) for r in judged} == {(n, False) for n in range(120)}
+
+
 def test_repeated_rows_share_the_verdict(spark, corpus):
     twice = corpus.union(corpus)
     assert keep_good(twice).count() == 2 * keep_good(corpus).count()
