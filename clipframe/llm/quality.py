@@ -116,23 +116,24 @@ def depleted(n_words: Column, n_left: Column, least_left: float) -> Column:
     return n_left < least_left * n_words
 
 
-def judge_documents(docs: DataFrame, least_left: float = 0.3, **limits) -> DataFrame:
+def judge_documents(docs: DataFrame, with_text: bool = False, least_left: float = 0.3, **limits) -> DataFrame:
     """Statistics and verdict of every row of ``docs`` (doc_id, text, source).
 
     ``kept`` is false for texts that are too poor and for documents that
     frequent lines of their source make up almost wholly. Null and empty texts
-    have no words and fail.
+    have no words and fail. The statistics are those of the whole text;
+    ``with_text`` adds ``clean_text``, the text without its frequent lines.
     """
     cleaned = without_frequent_lines(docs.select("doc_id", "text", "source"), "clean_text", **limits)
     judged = document_statistics(cleaned, "clean_text")
     kept = ~F.col("base_failed") & ~depleted(F.col("n_words"), F.size(words(F.col("clean_text"))), least_left)
-    return judged.select(*judged.columns[:-1], kept.alias("kept"))
+    return judged.select(*judged.columns[:-1], kept.alias("kept"), *["clean_text"] * with_text)
 
 
 def keep_good(docs: DataFrame, least_left: float = 0.3, **limits) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps; all columns stay as they are."""
+    """The rows of ``docs`` that ``judge_documents`` keeps, their ``text`` without its frequent lines; other columns stay as they are."""
     name = free_name(docs, "clean_text")
     good = _let(words(F.col("text")), lambda w: ~too_poor(F.size(w), repeated_words(w)))
     whole = ~depleted(F.size(words(F.col("text"))), F.size(words(F.col(name))), least_left)
     cleaned = without_frequent_lines(docs, name, **limits).where(good).where(whole)
-    return cleaned.select(*docs.columns)
+    return cleaned.select(*[F.col(name).alias(c) if c == "text" else c for c in docs.columns])

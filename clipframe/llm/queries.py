@@ -69,8 +69,8 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Text statistics and quality verdict of every document."""
-    return judge_documents(read_corpus_table(spark, root, "documents", "doc_id", "text", "source"))
+    """Text statistics and quality verdict of every document, and its text without frequent lines."""
+    return judge_documents(read_corpus_table(spark, root, "documents", "doc_id", "text", "source"), with_text=True)
 
 
 def stored_token_ids(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

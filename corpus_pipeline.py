@@ -26,7 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or made of boilerplate lines."""
+    """Drop documents that are too short, too repetitive or made of boilerplate lines; cut such lines from the others."""
     return keep_good(docs)
 
 

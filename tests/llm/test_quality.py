@@ -63,8 +63,14 @@ def test_lines_of_a_repeated_block_are_frequent(spark):
     """Invented pages: a header of six lines and one own line, on a large and a small host."""
     header = [" ".join(f"header{i}x{k}" for k in range(9)) for i in range(6)]
     rows = [(n, "\n".join([*header, f"own line {n}"]), "small" if n < 12 else "large") for n in range(120)]
-    judged = judge_documents(spark.createDataFrame(rows, COLUMNS)).collect()
-    assert {(r.doc_id, r.kept) for r in judged} == {(n, False) for n in range(120)}
+    judged = judge_documents(spark.createDataFrame(rows, COLUMNS), with_text=True).collect()
+    assert {(r.doc_id, r.clean_text, r.kept) for r in judged} == {(n, f"own line {n}", False) for n in range(120)}
+
+
+def test_kept_texts_lose_their_frequent_lines(corpus):
+    left = {r.doc_id: r.text for r in keep_good(corpus).collect()}
+    assert all(left[n] == own_text(n) for n in range(60))
+    assert all(left[n] == own_text(999) for n in range(200, 300)) and left[400] == own_text(1000)
 
 
 def test_repeated_rows_share_the_verdict(spark, corpus):
