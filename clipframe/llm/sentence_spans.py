@@ -2,11 +2,12 @@
 
 Every run of consecutive sentences is hashed and looked up in the whole corpus.
 Of each repeated run the first occurrence stays, by doc_id and then by place in
-the text; sentences that any other occurrence covers are removed.
+the text. What any other occurrence covers is removed, together with the words
+around it up to where it differs from the first one.
 
-Sentences end at punctuation and line ends. Long ones are cut further after
-words that a hash of the word selects, so equal passages are cut alike wherever
-they stand, even when the text around them has no punctuation.
+Sentences end at punctuation and line ends. Long ones are cut further after the
+word with the smallest hash of each few words, so equal passages are cut alike
+wherever they stand, even when the text around them has no punctuation.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from clipframe.llm.common import free_name, row_key, saved
 _R = 0x9E3779B97F4A7C15
 _R_INVERSE = pow(_R, -1, 1 << 64)
 _ENDS = np.frombuffer(b".!?;:\n", np.uint8)
+_WHITE = b" \t\n\x0b\x0c\r"
 
 
 @lru_cache(1)
@@ -48,13 +50,31 @@ def _range_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mixed ^ mixed >> np.uint64(32)
 
 
+def _over_windows(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``width`` consecutive values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _smallest_nearby(values: np.ndarray, width: int) -> np.ndarray:
+    """Whether each value is the smallest of some ``width`` consecutive ones."""
+    if len(values) < width:
+        return np.zeros(len(values), bool)
+    edge = np.zeros(width - 1, np.uint64)
+    return _over_windows(np.maximum, np.concatenate((edge, _over_windows(np.minimum, values, width), edge)), width) == values
+
+
 def sentence_runs(text: bytes, sentences: int, least_words: int, cut: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, start, end) of every run of sentences in a UTF-8 text, in byte offsets.
 
     From each sentence the run goes on until it has ``sentences`` of them and
-    ``least_words`` words; one more run reaches the text's end. One in ``cut``
-    words ends a sentence by its hash.
-    White space doesn't count.
+    ``least_words`` words; one more run reaches the text's end. Of any ``cut``
+    consecutive words one at least ends a sentence: the one with the smallest
+    hash, if none does by punctuation. White space doesn't count.
     """
     data = np.frombuffer(text, np.uint8)
     white = (data == 32) | ((data >= 9) & (data <= 13))
@@ -64,8 +84,9 @@ def sentence_runs(text: bytes, sentences: int, least_words: int, cut: int) -> tu
         return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)
     word = _range_hash(_byte_values()[data], start, end)
     line_ends = np.cumsum(data == 10)
-    closes = np.isin(data[end - 1], _ENDS) | (word % np.uint64(cut) == 0)
+    closes = np.isin(data[end - 1], _ENDS)
     closes[:-1] |= line_ends[start[1:]] > line_ends[end[:-1] - 1]
+    closes |= _smallest_nearby(np.where(closes, np.uint64(0), word | np.uint64(1)), cut)
     closes[-1] = True
     last = np.flatnonzero(closes)  # last word of each sentence
     first = np.concatenate(([0], last[:-1] + 1))
@@ -93,8 +114,39 @@ def _runs_of(docs: DataFrame, sentences: int, least_words: int, cut: int) -> Dat
     return keyed.select(F.col("key_id").cast("long"), "key_text", "text").mapInArrow(find, ", ".join(f"{n} long" for n in names))
 
 
-def repeated_spans(docs: DataFrame, sentences: int = 3, least_words: int = 20, cut: int = 8) -> DataFrame:
-    """(key_id, key_text, spans) with the byte ranges to remove from each document that has any.
+def _words_at(data: bytes, at: int, forward: bool, most: int) -> list[bytes]:
+    """Up to ``most`` words after or before the byte ``at``, the nearest first."""
+    size = 16 * most
+    while True:
+        found = (data[at : at + size] if forward else data[max(0, at - size) : at]).split()
+        whole = size >= (len(data) - at if forward else at)
+        if whole or len(found) > most:  # the farthest word may be cut off
+            return found[:most] if forward else found[: -most - 1 : -1]
+        size *= 2
+
+
+def _extended(data: bytes, at: int, words: bytes, forward: bool) -> int:
+    """``at`` moved over the words that ``data`` shares with ``words``, the nearest first."""
+    for word in words.split():
+        start = at
+        if forward:
+            while start < len(data) and data[start] in _WHITE:
+                start += 1
+            end = start + len(word)
+            same = data[start:end] == word and (end == len(data) or data[end] in _WHITE)
+        else:
+            while start and data[start - 1] in _WHITE:
+                start -= 1
+            end = start - len(word)
+            same = end >= 0 and data[end:start] == word and (end == 0 or data[end - 1] in _WHITE)
+        if not same:
+            break
+        at = end
+    return at
+
+
+def _repeated_ranges(docs: DataFrame, sentences: int, least_words: int, cut: int) -> DataFrame:
+    """One row per stretch of a document that repeated runs cover: key, byte range, and the first occurrences at its ends.
 
     A hash that occurs once is dropped before occurrences are compared. Rows
     that repeat exactly are one document.
@@ -102,14 +154,61 @@ def repeated_spans(docs: DataFrame, sentences: int = 3, least_words: int = 20, c
     runs = saved(_runs_of(docs, sentences, least_words, cut), "sentence-runs")
     often = saved(runs.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
     runs = saved(runs.join(often, "run", "left_semi"), "places-of-repeated-runs")
-    place = F.struct("key_id", "key_text", "first_byte")
-    later = runs.join(runs.groupBy("run").agg(F.min(place).alias("first")), "run").where(place != F.col("first"))
-    span = F.struct("first_byte", "end_byte")
-    return later.groupBy("key_id", "key_text").agg(F.array_sort(F.collect_set(span)).alias("spans"))
+    place = F.struct("key_id", "key_text", "first_byte", "end_byte")
+    # Saved, so that Spark can split the join where many documents share a run.
+    firsts = saved(runs.groupBy("run").agg(F.min(place).alias("first")), "first-places")
+    later = runs.join(firsts, "run").where(place != F.col("first"))
+    spans = later.groupBy("key_id", "key_text").agg(F.array_sort(F.collect_set(F.struct("first_byte", "end_byte", "first"))).alias("spans"))
+    # Runs that start later don't end earlier, so each stretch begins and ends where neighbours don't overlap.
+    starts = F.filter("spans", lambda x, i: F.coalesce(F.get("spans", i - 1)["end_byte"] < x["first_byte"], F.lit(True)))
+    ends = F.filter("spans", lambda x, i: F.coalesce(F.get("spans", i + 1)["first_byte"] > x["end_byte"], F.lit(True)))
+
+    def end_of(run, byte: str, forward: bool):
+        first = run["first"]
+        return F.struct(first["key_id"].alias("of_id"), first["key_text"].alias("of_text"), first[byte].alias("at"), F.lit(forward).alias("forward"))
+
+    stretch = F.zip_with(
+        starts, ends,
+        lambda a, b: F.struct(
+            a["first_byte"].alias("first_byte"), b["end_byte"].alias("end_byte"),
+            end_of(a, "first_byte", False).alias("before"), end_of(b, "end_byte", True).alias("after"),
+        ),
+    )
+    return spans.select("key_id", "key_text", F.explode(stretch).alias("x")).select("key_id", "key_text", "x.*")
+
+
+def repeated_spans(docs: DataFrame, sentences: int = 3, least_words: int = 20, cut: int = 8) -> DataFrame:
+    """(key_id, key_text, spans) with the byte ranges to remove from each document that has any.
+
+    With each range come the words that stand before and after its first
+    occurrence, as many as can lie between a run and the end of a shared passage.
+    """
+    most = 3 * cut + least_words
+
+    @F.arrow_udf("array<binary>")
+    def words_at(texts: pa.Array, places: pa.Array) -> pa.Array:
+        found = []
+        for text, asked in zip(texts, places):
+            data = text.as_py().encode()
+            found.append(pa.array([b" ".join(_words_at(data, x["at"], x["forward"], most)) for x in asked.as_py()], pa.binary()))
+        lengths = np.cumsum([0, *map(len, found)])
+        return pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.concat_arrays(found))
+
+    ranges = saved(_repeated_ranges(docs, sentences, least_words, cut), "repeated-ranges")
+    asked = ranges.select(F.explode(F.array("before", "after")).alias("x")).select("x.*").distinct()
+    asked = saved(asked.groupBy("of_id", "of_text").agg(F.collect_list(F.struct("at", "forward")).alias("places")), "ends-of-first-places")
+    match = (docs["doc_id"] == asked["of_id"]) & (F.xxhash64(docs["text"]) == asked["of_text"])
+    found = docs.join(asked, match).select("of_id", "of_text", "places", words_at("text", "places").alias("words"))
+    found = found.select("of_id", "of_text", F.explode(F.arrays_zip("places", "words")).alias("x"))
+    found = saved(found.select(F.struct("of_id", "of_text", "x.places.at", "x.places.forward").alias("end"), "x.words").distinct(), "words-around-first-places")
+    for side in ("before", "after"):
+        ranges = ranges.join(found.select(F.col("end").alias(side), F.col("words").alias(f"words_{side}")), side)
+    span = F.struct("first_byte", "end_byte", "words_before", "words_after")
+    return ranges.groupBy("key_id", "key_text").agg(F.array_sort(F.collect_list(span)).alias("spans"))
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> Iterator[str | None]:
-    """Texts without the given byte ranges, which are sorted and may overlap."""
+    """Texts without the given byte ranges, which are sorted and may overlap once extended."""
     for text, ranges in zip(texts, spans):
         text, ranges = text.as_py(), ranges.as_py()
         if not ranges:
@@ -117,8 +216,8 @@ def _without(texts: pa.Array, spans: pa.Array) -> Iterator[str | None]:
             continue
         data, parts, at = text.encode(), [], 0
         for r in ranges:
-            parts.append(data[at : max(at, r["first_byte"])])
-            at = max(at, r["end_byte"])
+            parts.append(data[at : max(at, _extended(data, r["first_byte"], r["words_before"], False))])
+            at = max(at, _extended(data, r["end_byte"], r["words_after"], True))
         yield b"".join([*parts, data[at:]]).decode()
 
 

@@ -30,6 +30,16 @@ def test_shared_passage_stays_once(spark, stops):
         assert set(own[n][0].split()) | set(own[n][1].split()) <= set(left[n].split())
 
 
+def test_shared_passage_goes_to_its_last_word(spark):
+    draw = random.Random(11)
+    passages = [prose(draw, 51, 0) for _ in range(200)]
+    own = {n: (prose(draw, 40, 0), prose(draw, 40, 0)) for n in range(400)}
+    rows = [(n, f"{own[n][0]} {passages[n % 200]} {own[n][1]}") for n in own]
+    left = {r.doc_id: r.text.split() for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(left[n] == rows[n][1].split() for n in range(200))
+    assert all(left[n] == " ".join(own[n]).split() for n in range(200, 400))
+
+
 def test_repeats_within_a_text_and_odd_rows(spark):
     draw = random.Random(8)
     passage, copy = prose(draw, 90), prose(draw, 200)
