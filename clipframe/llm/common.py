@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +65,11 @@ def slices(texts: Iterable[str], most: int = 1 << 20) -> Iterator[tuple[list[int
                 owners, parts, size = [], [], 0
     if parts:
         yield owners, parts
+
+
+def matrix(vectors: pa.Array, width: int, kind: type = np.int64) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, filled up with zeros to ``width``."""
+    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(vectors), width), kind)
+    out[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    return out

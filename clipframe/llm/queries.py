@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipframe.llm.byte_bpe import encode_documents
+from clipframe.llm.centroids import cluster_vectors, first_centroids, whole_vectors
 from clipframe.llm.common import read_corpus_table
+from clipframe.llm.graph_search import finite_vectors, nearest_neighbours
 from clipframe.llm.id_store import read_id_store, write_id_store
+from clipframe.llm.importance import resample
 from clipframe.llm.language_id import identify_languages
 from clipframe.llm.packing import pack_documents
 from clipframe.llm.quality import judge_documents
@@ -99,3 +103,26 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     found = near_duplicate_components(read_corpus_table(spark, root, "documents", "doc_id", "text"), shingle=3, distance=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """About the five nearest other vectors, by cosine, of every fiftieth vector."""
+    vectors = finite_vectors(read_corpus_table(spark, root, "embeddings", "vec_id", "embedding"))
+    return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every vector of 64 components among 40, with the inertia and a digest of each cluster's centroid."""
+    vectors = whole_vectors(read_corpus_table(spark, root, "embeddings", "vec_id", "embedding"), width=64)
+    found, centroids = cluster_vectors(vectors, first_centroids(vectors, 40, seed=2), rounds=5)
+    inertia = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())  # a row for each cluster
+    digests = [sha256(",".join(map(str, row)).encode()).hexdigest() for row in centroids.tolist()]
+    clusters = [(number, inertia.get(number, 0), sum(inertia.values()), digest) for number, digest in enumerate(digests)]
+    described = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(described), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weight towards the benchmark's texts, with ranks for the tenth of them that is drawn."""
+    docs = read_corpus_table(spark, root, "documents", "doc_id", "text")
+    return resample(docs, read_corpus_table(spark, root, "benchmark", "text"), percent=10, seed=2024)
