@@ -19,6 +19,11 @@ _UNUSUAL = re.compile(r"[^\S \n]|[ \n] |\0")
 _BORDERS = re.compile(r"""(?<=[^\W\d_İ])(?=[,.;:!?'"#$%&*])|(?<=\S)(?=\n)|(?<=\S\n)(?=\S)""")
 
 
+def words(text: str) -> list[str] | None:
+    """The words of ``text``, each with the space before it; None if it has white space that makes them depend on each other."""
+    return None if _UNUSUAL.search(text) else text.replace(" ", "\0 ").split("\0")
+
+
 class ByWord(dict):
     """``value`` of a text, put together by ``join`` from the values of its words.
 
@@ -39,9 +44,8 @@ class ByWord(dict):
     def __call__(self, text: str | None):
         if not text:
             return self.join(())
-        if _UNUSUAL.search(text):
-            return self.value(text)
-        return self.join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
+        found = words(text)
+        return self.value(text) if found is None else self.join(map(self.__getitem__, found))
 
 
 @lru_cache(2)

@@ -35,7 +35,7 @@ def texts() -> list[str | None]:
     found = [None, "", " ", "a" * 5000, " " * 700, "ab" * 1500 + " end", "\n\n\n x", "x \n"]
     found += ["".join(draw.choice(ODD) for _ in range(draw.randint(1, 30))) for _ in range(400)]
     found += ["".join(draw.choice([".", "\n", "ing", "é", "'s", ",", "B", " x", "½"]) for _ in range(draw.randint(1, 6))) for _ in range(2000)]
-    found += [" ".join(draw.choices(words, k=draw.randint(1, 900))) for _ in range(40)]
+    found += [draw.choice([" ", "\t", "  ", " \n"]).join(draw.choices(words, k=draw.randint(1, 900))) for _ in range(60)]
     return found
 
 
@@ -46,11 +46,13 @@ def docs(spark, texts):
 
 def test_rank_queue_is_ordered():
     draw, queue = random.Random(1), RankQueue(50_000)
-    entries = [(draw.randrange(50_000), draw.randrange(9)) for _ in range(3000)]
+    entries = [(draw.randrange(5_000) * 10, draw.randrange(9)) for _ in range(3000)]
     for entry in entries:
         queue.push(*entry)
-    assert [queue.pop() for _ in entries] == sorted(entries)
-    assert queue.pop() is None
+    found = []
+    while bucket := queue.pop():
+        found += [(bucket[0], position) for position in bucket[1]]
+    assert found == sorted(entries)
 
 
 def test_byte_bpe_equals_the_library_and_decodes(docs, texts):
@@ -69,9 +71,9 @@ def test_byte_bpe_of_pieces_with_unordered_ranks():
     ranks = {bytes([b]): b for b in range(256)} | {b"abc": 256, b"ab": 257, b"aa": 258, b"aaa": 259}
     library = tiktoken.Encoding("small", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
     draw, own = random.Random(2), ByteBpe(ranks)
-    for _ in range(300):
-        piece = bytes(draw.choice(b"abc") for _ in range(draw.randint(1, 12)))
-        assert own.encode_piece(piece) == library.encode_ordinary(piece.decode())
+    pieces = [bytes(draw.choice(b"abc") for _ in range(draw.randint(1, 12))) for _ in range(300)]
+    for piece, ids in zip(pieces, own.encode_pieces(pieces), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(piece.decode())
 
 
 @pytest.mark.parametrize("chunk", [7, 50, 1 << 16])
@@ -85,8 +87,15 @@ def test_token_counts_equal_the_library(texts, chunk):
 
 
 def test_count_tokens_over_a_table(docs, texts):
-    rows = {r.doc_id: r.n_bytes for r in count_tokens(docs, tokenizer_file("byte_bpe_50k.json")).collect()}
-    assert rows == {i: len((t or "").encode()) for i, t in enumerate(texts)}
+    path = tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    rows = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(docs, path).collect()}
+    assert rows == {i: (len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(texts)}
+
+
+def test_empty_tables(docs):
+    assert encode_documents(docs.limit(0), tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
+    assert count_tokens(docs.limit(0), tokenizer_file("byte_bpe_50k.json")).count() == 0
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
