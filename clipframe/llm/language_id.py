@@ -7,17 +7,16 @@ much worse than known text of that language is rejected.
 
 Four 16-bit code units fill a 64-bit integer, so a gram is its own hash without
 collisions, and its suffixes (the lower orders) are its low bits. Models are
-sorted arrays of these hashes with the log-probabilities beside them.
+sorted arrays of these hashes with the bits they cost beside them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,10 +56,12 @@ def _grams(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        frame = batch.to_pandas()
-        for lang, texts in frame.groupby("lang")["text"]:
-            for _, parts in slices(texts):
+    for batch in (batch.slice(at, 1000) for batch in batches for at in range(0, len(batch), 1000)):
+        texts: dict[str, list[str]] = {}
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            texts.setdefault(lang, []).append(text)
+        for lang, own in texts.items():
+            for _, parts in slices(own, 1 << 19):
                 gram, n = np.unique(_grams(parts)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(gram), pa.string()), pa.array(gram.view(np.int64)), pa.array(n.astype(np.int64))],
@@ -68,13 +69,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def gram_counts(labelled: DataFrame, max_grams: int) -> DataFrame:
-    """Kneser-Ney counts (lang, size, gram, n) over all ``labelled`` (text, lang) rows.
+def gram_shares(labelled: DataFrame, least_share: float) -> DataFrame:
+    """(lang, size, gram, share): what each gram has of its context, over all ``labelled`` (text, lang) rows.
 
     4-grams count their occurrences; shorter grams count the distinct grams,
-    one character longer, that end in them. Every document is counted. The
-    model then keeps the ``max_grams`` most frequent grams of each language and
-    size and backs off for the others, which bounds its size.
+    one character longer, that end in them (Kneser-Ney). The discount of a
+    language and size and the total of a context come from all counts. Then
+    grams with less than ``least_share`` of their language's and size's count
+    are left out; what they had of their context goes to the shorter gram.
     """
     counts = (
         labelled.select("lang", "text").where("lang is not null and text is not null")
@@ -82,77 +84,77 @@ def gram_counts(labelled: DataFrame, max_grams: int) -> DataFrame:
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
     level = saved(counts, "language-grams")
-    levels = [level.withColumn("size", F.lit(ORDER))]
+    every = level.withColumn("size", F.lit(ORDER))
     for size in range(ORDER - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND(F.lit((1 << 16 * size) - 1))
         level = level.groupBy("lang", suffix.alias("gram")).agg(F.count("*").alias("n"))
-        levels.append(level.withColumn("size", F.lit(size)))
-    every = levels[0]
-    for other in levels[1:]:
-        every = every.unionByName(other)
-    rank = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "gram")
-    return every.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= max_grams).drop("rank")
+        every = every.unionByName(level.withColumn("size", F.lit(size)))
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discount = F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5)
+    sizes = every.groupBy("lang", "size").agg(discount.alias("discount"), F.sum("n").alias("all"))
+    # A context has at most as many grams as there are characters.
+    context = Window.partitionBy("lang", "size", F.shiftrightunsigned("gram", 16))
+    share = (F.col("n") - F.col("discount")) / F.sum("n").over(context)
+    shares = every.join(sizes, ["lang", "size"]).withColumn("share", share)
+    return shares.where(F.col("n") >= least_share * F.col("all")).select("lang", "size", "gram", "share")
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key is in the sorted ``keys``, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 @dataclass
 class LanguageModels:
-    """Models of all languages, and the rejection thresholds in bits per character."""
+    """A model for each language, and the rejection thresholds in bits per character.
+
+    ``levels`` has, for each language and from size 1 up, the sorted grams with
+    their bits and the sorted contexts with the bits of leaving them for a
+    shorter one. Memory grows with the number of grams in all models together.
+    """
 
     languages: list[str]
-    grams: dict[tuple[int, int], tuple[np.ndarray, ...]]
+    levels: list[list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]
     alphabet: int
-    thresholds: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    known: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    known_bits: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), np.float32))
+    thresholds: np.ndarray
 
     @classmethod
-    def fit(cls, counts: pd.DataFrame) -> LanguageModels:
-        """Models from the rows of ``gram_counts``."""
-        languages = sorted(counts["lang"].unique())
-        grams = {}
-        for (lang, size), part in counts.groupby(["lang", "size"]):
-            gram = part["gram"].to_numpy(np.int64).view(np.uint64)
-            by_gram = np.argsort(gram)
-            gram, n = gram[by_gram], part["n"].to_numpy(np.float64)[by_gram]
-            once, twice = (n == 1).sum(), (n == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.5
-            context, first = np.unique(gram >> np.uint64(16), return_index=True)
-            total = np.add.reduceat(n, first)
-            kinds = np.diff(np.append(first, len(gram)))
-            grams[languages.index(lang), int(size)] = gram, n - discount, context, total, discount * kinds / total
-        alphabet = 1 + counts.loc[counts["size"] == 1, "gram"].nunique()
-        models = cls(languages, grams, alphabet, np.full(len(languages), np.inf))
-        every = [grams[key][0] for key in grams if key[1] == ORDER]
-        known = np.unique(np.concatenate(every)) if every else np.zeros(0, np.uint64)
-        models.known_bits, models.known = models._bits(known), known
+    def fit(cls, shares: pa.Table) -> LanguageModels:
+        """Models from the rows of ``gram_shares``."""
+        lang = shares["lang"].combine_chunks().dictionary_encode()
+        found = [*lang.dictionary.to_pylist()]
+        number, size = lang.indices.to_numpy(), shares["size"].to_numpy()
+        grams, share = shares["gram"].to_numpy().view(np.uint64), shares["share"].to_numpy()
+        models = cls(sorted(found), [], 1 + len(np.unique(grams[size == 1])), np.full(len(found), np.inf))
+        for name in models.languages:
+            levels: list[tuple[np.ndarray, ...]] = []
+            models.levels.append(levels)
+            for length in range(1, ORDER + 1):
+                own = np.flatnonzero((number == found.index(name)) & (size == length))
+                own = own[np.argsort(grams[own])]
+                gram, part = grams[own], share[own]
+                context, first, of = np.unique(gram >> np.uint64(16), return_index=True, return_inverse=True)
+                left = np.maximum(1 - np.add.reduceat(part, first), 1e-9) if len(first) else part
+                shorter = np.exp2(-models.bits(len(models.levels) - 1, gram).astype(np.float64))
+                bits = -np.log2(part + left[of] * shorter)
+                levels.append((gram, bits.astype(np.float32), context, -np.log2(left).astype(np.float32)))
         return models
 
-    def _bits(self, gram: np.ndarray) -> np.ndarray:
-        """Bits that each language's model needs for the last character of each gram."""
-        out = np.empty((len(gram), len(self.languages)), np.float32)
-        for lang in range(len(self.languages)):
-            p = np.full(len(gram), 1 / self.alphabet)
-            for size in range(1, ORDER + 1):
-                if (lang, size) not in self.grams:
-                    continue
-                keys, counts, contexts, totals, backoff = self.grams[lang, size]
-                short = gram & np.uint64((1 << 16 * size) - 1)
-                at = np.minimum(np.searchsorted(contexts, short >> np.uint64(16)), len(contexts) - 1)
-                seen = contexts[at] == short >> np.uint64(16)
-                spot = np.minimum(np.searchsorted(keys, short), len(keys) - 1)
-                own = np.where(keys[spot] == short, counts[spot], 0) / totals[at]
-                p = np.where(seen, own + backoff[at] * p, p)
-            out[:, lang] = -np.log2(p)
-        return out
-
-    def bits(self, gram: np.ndarray) -> np.ndarray:
-        """As ``_bits``, taking grams of the models from the table made at fitting."""
-        if not len(self.known):
-            return self._bits(gram)
-        spot = np.minimum(np.searchsorted(self.known, gram), len(self.known) - 1)
-        out, new = self.known_bits[spot], self.known[spot] != gram
-        if new.any():
-            out[new] = self._bits(gram[new])
+    def bits(self, lang: int, gram: np.ndarray) -> np.ndarray:
+        """Bits that the model of a language needs for the last character of each gram."""
+        out, left = np.zeros(len(gram), np.float32), np.arange(len(gram))
+        for size in range(len(self.levels[lang]), 0, -1):
+            keys, bits, contexts, leaving = self.levels[lang][size - 1]
+            short = gram[left] & np.uint64((1 << 16 * size) - 1)
+            at, known = _find(keys, short)
+            out[left[known]] += bits[at[known]]
+            left, short = left[~known], short[~known]
+            at, known = _find(contexts, short >> np.uint64(16))
+            out[left[known]] += leaving[at[known]]
+        out[left] += np.float32(np.log2(self.alphabet))
         return out
 
     def predict(self, texts: list[str | None]) -> dict[str, np.ndarray]:
@@ -163,11 +165,11 @@ class LanguageModels:
             gram, part = _grams(parts)
             text = np.asarray(owners)[part]
             kinds = np.unique(gram)
-            bits = self.bits(kinds)[np.searchsorted(kinds, gram)]
+            kind = np.searchsorted(kinds, gram)
             length += np.bincount(text, minlength=len(texts))
             letters[text[gram & np.uint64(0xFFFF) != 32]] = True
             for lang in range(len(self.languages)):
-                total[:, lang] += np.bincount(text, bits[:, lang], len(texts))
+                total[:, lang] += np.bincount(text, self.bits(lang, kinds)[kind], len(texts))
         for i in np.flatnonzero(~letters):  # letters outside the basic plane
             letters[i] = any(map(str.isalpha, texts[i] or ""))
         names = np.array([*self.languages, UNKNOWN], object)
@@ -179,7 +181,7 @@ class LanguageModels:
         least = mean[np.arange(len(texts)), best]
         size = np.sqrt(np.maximum(length, 1))
         score = 1 / np.exp2((least[:, None] - mean) * size[:, None]).sum(1)
-        far = least - SHORT_TEXT_BITS / size > self.thresholds[best]
+        far = (least - SHORT_TEXT_BITS / size > self.thresholds[best]) | (length == 0)
         return {"lang_pred": names[np.where(letters, best, len(self.languages))], "score": np.where(letters, score, 0.0),
                 "bits_per_char": np.where(letters, least, 0.0), "rejected": far | ~letters}
 
@@ -188,18 +190,20 @@ class LanguageModels:
 
         @F.arrow_udf(PREDICTION)
         def language(texts: pa.Array) -> pa.Array:
-            found = self.predict(texts.to_pylist())
-            kinds = (pa.string(), pa.float64(), pa.float64(), pa.bool_())
-            return pa.StructArray.from_arrays([pa.array(v, k) for v, k in zip(found.values(), kinds)], list(found))
+            parts = [self.predict(texts.slice(at, 1000).to_pylist()) for at in range(0, max(len(texts), 1), 1000)]
+            kinds = {"lang_pred": pa.string(), "score": pa.float64(), "bits_per_char": pa.float64(), "rejected": pa.bool_()}
+            return pa.StructArray.from_arrays([pa.array(np.concatenate([p[k] for p in parts]), t) for k, t in kinds.items()], list(kinds))
 
         return language
 
 
 def fit_language_models(
-    labelled: DataFrame, max_grams: int = 100_000, calibration: Column | None = None, slack_bits: float = 0.5
+    labelled: DataFrame, least_share: float = 1e-8, calibration: Column | None = None, slack_bits: float = 0.5
 ) -> LanguageModels:
     """Fit models on the (text, lang) rows of ``labelled``.
 
+    All rows count. Grams rarer than ``least_share`` of a language's characters
+    are coded through shorter ones, which bounds a model by 1 / ``least_share``.
     Rows where ``calibration`` holds (by default an eighth, by a hash of the
     text) don't enter the counts. The threshold of a language is what 99.9 % of
     its calibration rows stay under, plus ``slack_bits``; a language without
@@ -208,7 +212,7 @@ def fit_language_models(
     if calibration is None:
         calibration = F.crc32(F.col("text")) % 8 == 0
     labelled = labelled.where("lang is not null and text is not null")
-    models = LanguageModels.fit(gram_counts(labelled.where(~calibration), max_grams).toPandas())
+    models = LanguageModels.fit(gram_shares(labelled.where(~calibration), least_share).toArrow())
     if not models.languages:
         return models
     found = labelled.where(calibration).select("lang", models.predictor()("text").alias("p"), F.length("text").alias("n"))
@@ -224,7 +228,7 @@ def identify_languages(docs: DataFrame, learn_from: Column, **options) -> DataFr
 
     Models are fitted on the rows where ``learn_from`` holds and ``lang`` isn't
     null. A text that is null or has no letter is 'und' with score 0 and counts
-    as rejected. Without any labelled row every text is 'und', and only those
+    as rejected. So does a text whose letters all lie outside the basic plane, which no model knows. Without any labelled row every text is 'und', and only those
     without a letter are rejected. Repeated rows are each predicted; ties go to
     the language first in alphabetical order.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -41,15 +42,42 @@ def test_odd_texts(spark, docs):
     assert found[None].lang_pred == "aa" and found[1004].lang_pred != "und"
     kept = keep_identified(every)
     assert kept.columns == every.columns
-    assert {None} <= {r.doc_id for r in kept.collect()} and not {1000, 1001, 1002, 1003} & {r.doc_id for r in kept.collect()}
+    assert {None} <= {r.doc_id for r in kept.collect()} and not {1000, 1001, 1002, 1003, 1004} & {r.doc_id for r in kept.collect()}
 
 
 def test_probabilities_sum_to_one(docs):
-    models = fit_language_models(docs)
-    alphabet = np.unique(np.concatenate([g[0] for (_, size), g in models.grams.items() if size == 1]))
-    for before in ("the", " st", "zzz"):
-        context = np.uint64(int.from_bytes(before.encode("utf-16-be"), "big") << 16)
-        assert (np.exp2(-models._bits(context | alphabet).astype(float)).sum(0) <= 1 + 1e-5).all()
+    for least_share in (1e-8, 1e-3):  # with all grams, and with many left out
+        models = fit_language_models(docs, least_share)
+        for lang, levels in enumerate(models.levels):
+            for before in ("the", " st", "zzz"):
+                context = np.uint64(int.from_bytes(before.encode("utf-16-be"), "big") << 16)
+                total = np.exp2(-models.bits(lang, context | levels[0][0]).astype(float)).sum()
+                assert 0.8 < total <= 1 + 1e-5
+
+
+def plain_probability(texts: list[str], alphabet: int, gram: str) -> float:
+    """Interpolated Kneser-Ney written out: the chance of the last character after the ones before."""
+    counts = {4: Counter(t[i : i + 4] for t in ("\0\0\0 " + t for t in texts) for i in range(1, len(t) - 3) if t[i : i + 4] != "\0\0\0 ")}
+    for size in (3, 2, 1):
+        counts[size] = Counter(longer[1:] for longer in counts[size + 1])
+    p = 1 / alphabet
+    for size in (1, 2, 3, 4):
+        n, short = counts[size], gram[-size:]
+        once, twice = sum(v == 1 for v in n.values()), sum(v == 2 for v in n.values())
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        followers = [v for k, v in n.items() if k[:-1] == short[:-1]]
+        if followers:
+            p = (max(n[short] - discount, 0) + discount * len(followers) * p) / sum(followers)
+    return p
+
+
+def test_models_equal_a_plain_version(spark):
+    texts = ["the thing there", "ring the other thing", "one ring"]
+    rows = spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string")
+    models = fit_language_models(rows, calibration=F.lit(False))
+    for gram in ("ther", "thin", "zing", "ring", "othe", "xyze", "e th", "the ", "rzzq"):
+        key = np.array([int.from_bytes(gram.encode("utf-16-be"), "big")], np.uint64)
+        assert np.exp2(-models.bits(0, key)[0]) == pytest.approx(plain_probability(texts, models.alphabet, gram), rel=1e-4), gram
 
 
 def test_tables_without_labels(spark, docs):
