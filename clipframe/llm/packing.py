@@ -73,13 +73,14 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
     return window, offset, int(n)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024, words: int = 1_600_000) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024, words: int = 1_600_000, keep_words: bool = True) -> DataFrame:
     """Pieces (``PIECES``) of all ``docs`` (doc_id, text), packed into sequences of ``size`` ids.
 
     Each document is its ids without special tokens and then ``end_id``; null
     and empty texts are ``end_id`` alone. Pieces of a document cover its ids
     without a gap, and pieces of a sequence follow each other from offset 0.
-    Repeated rows are packed each. Each Python process remembers the ids of ``words`` words. An empty table has no pieces.
+    Repeated rows are packed each. An empty table has no pieces. Each Python process remembers the ids of ``words``
+    words, for later tasks too unless ``keep_words`` is false; then their memory is free for what runs next.
     """
     encoder = TokenizerFile.read(tokenizer, words)
 
@@ -105,6 +106,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 102
             yield rows(names[whole], known[whole], columns[:, whole], sequence + np.arange(full), np.zeros(full, np.int64))
             sequence += full
             left.append(np.vstack([names, known, columns])[:, ~whole])
+        if not keep_words:
+            encoder.forget()
         if not left:
             return
         rest = np.hstack(left)

@@ -92,3 +92,7 @@ class TokenizerFile:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers, without special tokens; null is empty."""
         return map(_loaded(self.data, self.words), texts)
+
+    def forget(self) -> None:
+        """Release the words that this process remembers."""
+        _loaded(self.data, self.words).clear()
