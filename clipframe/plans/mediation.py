@@ -9,7 +9,7 @@ from clipframe.operators import mediation as med
 from clipframe.operators import reconcile as rec
 from clipframe.plans.common import Study, compute_once, output_dir
 from clipframe.plans.reconcile import reconcile_label_sets
-from clipframe.sources.decisions import read_decision_sheet
+from clipframe.sources.decisions import conflicting_decisions, read_decision_sheet, read_decision_sheets
 from clipframe.sources.decisions import read_decisions as _read_decisions
 from clipframe.sources.tables import SCHEMAS
 from clipframe.sources.writers import is_complete, read_latest, write_epoch_csvs, write_table, write_version
@@ -117,3 +117,16 @@ def mediate_final_labels(spark: SparkSession, root: str, out_dir: str | None = N
     final = mediated.select("file", "frame", mediated["mediated_label"].alias("label"))
     write_epoch_csvs(final, f"{out}/annotation/mediated", resume=resume).count()
     return final
+
+
+def merge_decision_sheets(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Whole merge job for the sheets in the folder ``path``: the frames whose chosen labels conflict.
+
+    Saves all sheets' rows, with the choice normalized as ``decided``, under
+    ``<out_dir>/decisions`` and the conflicts, which are returned, under ``<out_dir>/conflicts``.
+    """
+    out = output_dir(spark, out_dir, "merge-sheets")
+    decisions = _read_decisions(read_decision_sheets(spark, path))
+    decisions = spark.read.schema(decisions.schema).parquet(write_table(decisions, f"{out}/decisions"))
+    conflicts = conflicting_decisions(decisions)
+    return spark.read.schema(conflicts.schema).parquet(write_table(conflicts, f"{out}/conflicts"))

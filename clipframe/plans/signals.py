@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipframe.operators import signals as sig
 from clipframe.plans.common import Study, compute_once, output_dir
+from clipframe.sources.signals import SIGNAL_COLUMNS, read_trip_csvs
 from clipframe.sources.signals import automation_level as _level
 from clipframe.sources.signals import ingest_trip_signals as _ingest
-from clipframe.sources.signals import read_trip_csvs
 from clipframe.sources.writers import write_epoch_csvs, write_table
 
 
@@ -35,6 +36,16 @@ def ingest_trip_signals(spark: SparkSession, root: str, out_dir: str | None = No
     return spark.read.schema(frames.schema).parquet(path).select(*frames.columns)
 
 
+def load_trip_signal_files(spark: SparkSession, path: str) -> DataFrame:
+    """Signals of whole-trip CSV files under ``path``, whatever the order and number of their columns.
+
+    One row per data line: in_path, frame (its 0-based position in the file),
+    the six signals and the automation level.
+    """
+    rows = read_trip_csvs(spark, path)
+    return rows.select("in_path", (F.col("line_no") - 1).alias("frame"), *SIGNAL_COLUMNS, _level().alias("automation_level"))
+
+
 def clip_trip_signals(spark: SparkSession, root: str) -> DataFrame:
     """Signal clip of every delivered epoch."""
     return Study(spark, root).clips

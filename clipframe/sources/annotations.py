@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clipframe.functions.names import name_of, sample_id_of_video, start_frame_of_document
+from clipframe.sources.file_tree import file_texts, scan_tree
 from clipframe.sources.tables import SEGMENT
 
 DOCUMENT_SCHEMA = T.StructType(
@@ -28,23 +29,27 @@ DOCUMENT_SCHEMA = T.StructType(
 OFFSET_CHUNK = 4096
 
 
-def read_export_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read export documents (one JSON object per file) with the declared nested schema."""
-    return (
-        spark.read.schema(DOCUMENT_SCHEMA)
-        .option("multiLine", "true")
-        .option("recursiveFileLookup", "true")
-        .json(path)
-        .select(
-            F.url_decode(F.regexp_replace(F.regexp_replace(F.col("_metadata.file_path"), r"^file:", ""), r"\+", "%2B")).alias(
-                "in_path"
-            ),
-            "dataset",
-            "filename",
-            "segments",
-            "exported_at",
-        )
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file under ``path`` as an export document (one JSON object per file), with ``problem``.
+
+    ``problem`` tells why a file can't be read: 'empty', 'not UTF-8' or 'not a
+    JSON document'; its other columns are NULL then. It is NULL for readable files, also
+    those with an empty or NULL segment list.
+    """
+    schema = T.StructType([*DOCUMENT_SCHEMA.fields, T.StructField("_broken", T.StringType())])
+    document = F.from_json("text", schema, {"columnNameOfCorruptRecord": "_broken"})
+    problem = (
+        F.when(F.col("text").isNull(), "not UTF-8").when(~F.col("text").rlike(r"\S"), "empty")
+        .when(F.col("_doc").isNull() | F.col("_doc._broken").isNotNull(), "not a JSON document")
     )
+    rows = file_texts(scan_tree(spark, path), path).select("in_path", "text", document.alias("_doc")).withColumn("problem", problem)
+    fields = [F.when(F.col("problem").isNull(), F.col(f"_doc.{name}")).alias(name) for name in DOCUMENT_SCHEMA.names]
+    return rows.select("in_path", *fields, "problem")
+
+
+def read_export_json(spark: SparkSession, path: str) -> DataFrame:
+    """The readable export documents under ``path``."""
+    return read_export_files(spark, path).where("problem is null").drop("problem")
 
 
 def dataset_norm(dataset: str = "dataset") -> F.Column:

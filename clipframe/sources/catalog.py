@@ -3,7 +3,7 @@
 ``list_files`` answers "which files under this folder match this name
 pattern" from the catalog table, the way a directory listing would, but as one
 distributed filter. ``scan_files`` builds the same rows from a real folder
-tree with Spark's ``binaryFile`` source, reading only file metadata.
+tree, whose folders are listed in parallel.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipframe.functions.names import name_of, stem_of
+from clipframe.sources.file_tree import scan_tree
 
 
 def under(path_col: str, root: str, recursive: bool) -> F.Column:
@@ -50,18 +51,9 @@ def list_files(catalog: DataFrame, root: str, pattern: str | None = None, recurs
 def scan_files(spark: SparkSession, root: str, pattern: str | None = None, recursive: bool = False) -> DataFrame:
     """Catalog rows (in_path, file, size_bytes, modified_at) of a real folder tree.
 
-    Only the ``path``, ``length`` and ``modificationTime`` columns are selected,
-    so no file content is read. Spark's file sources skip names starting with
-    '_' or '.', and ``binaryFile`` skips empty files.
+    No file content is read. Empty files and names that start with '_' or '.' are listed too.
     """
-    reader = spark.read.format("binaryFile")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    rows = reader.load(root).select(
-        F.regexp_replace(F.col("path"), r"^file:", "").alias("in_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    rows = scan_tree(spark, root, recursive)
     if pattern is not None:
         rows = rows.where(name_of("in_path").rlike(pattern))
     return rows.select("in_path", stem_of("in_path").alias("file"), "size_bytes", "modified_at")

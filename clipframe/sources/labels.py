@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clipframe.layout import DEFAULT_LAYOUT, Layout
+from clipframe.sources.csv_files import decoded_path, exact_csv
 
 LABEL_CSV_SCHEMA = T.StructType([T.StructField("frame", T.LongType()), T.StructField("label", T.StringType())])
 
@@ -46,22 +47,19 @@ def read_label_files(label_frames: DataFrame, layout: Layout = DEFAULT_LAYOUT) -
     )
 
 
-def read_label_csvs(spark: SparkSession, path: str, label_set: str | None = None) -> DataFrame:
+def read_label_csvs(spark: SparkSession, path: str, label_set: str | None = None, missing: str | None = None) -> DataFrame:
     """Read written label CSVs (header 'frame,label') as (label_set, file, frame, label).
 
-    The epoch file comes from the name '<file>_glance.csv'; a Hive-style
-    'file=<file>' folder is accepted too.
+    Labels come back exactly as ``write_epoch_csvs`` was given them. Files of
+    other tools may write a text for a missing label, such as 'NA': name it as
+    ``missing``. The epoch file comes from the name '<file>_glance.csv'; a
+    Hive-style 'file=<file>' folder is accepted too. Spark passes over files whose
+    name starts with '_' or '.'.
     """
-    rows = (
-        spark.read.schema(LABEL_CSV_SCHEMA)
-        .option("header", "true")
-        .option("nullValue", "NA")
-        .option("recursiveFileLookup", "true")
-        .csv(path)
-        .withColumn("in_path", F.col("_metadata.file_path"))
-    )
-    decoded = F.url_decode(F.regexp_replace("in_path", r"\+", "%2B"))
-    from_name = F.regexp_extract(decoded, r"/([^/]+)_glance\.csv$", 1)
-    from_folder = F.regexp_extract(decoded, r"/file=([^/]+)/[^/]*$", 1)
-    file = F.when(from_name != "", from_name).otherwise(F.when(from_folder != "", from_folder))
-    return rows.select(F.lit(label_set).cast("string").alias("label_set"), file.alias("file"), "frame", "label")
+    rows = exact_csv(spark).schema(LABEL_CSV_SCHEMA).option("recursiveFileLookup", "true").csv(path)
+    in_path = decoded_path(F.col("_metadata.file_path"))
+    from_name = F.regexp_extract(in_path, r"/([^/]+)_glance\.csv$", 1)
+    from_folder = F.regexp_extract(in_path, r"/file=([^/]+)/[^/]*$", 1)
+    file = F.when(from_name != "", from_name).when(from_folder != "", from_folder)
+    label = F.col("label") if missing is None else F.nullif(F.col("label"), F.lit(missing))
+    return rows.select(F.lit(label_set).cast("string").alias("label_set"), file.alias("file"), "frame", label.alias("label"))

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from clipframe.functions.names import name_of, strip_suffix
+from clipframe.sources.csv_files import read_positioned_csv
 
 SIGNAL_COLUMNS = (
     "ts_micro",
@@ -100,75 +100,15 @@ def ingest_trip_signals(can_trip_rows: DataFrame, rows_per_chunk: int = ROWS_PER
     )
 
 
-def _positions(rows: DataFrame) -> DataFrame:
-    """Add ``_pos``, the 0-based row position within its file, to rows carrying
-    ``_path``, ``_block`` (split offset) and ``_seq`` (monotonically increasing id).
-
-    Within a task, rows of one file split are contiguous and
-    ``monotonically_increasing_id`` counts them in order; a small table of
-    per-split row counts, summed over the splits of each file, gives every
-    split's first position. No step gathers a whole file in one task.
-    """
-    splits = rows.groupBy("_path", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return rows.join(splits, ["_path", "_block"]).withColumn(
-        "_pos", (F.col("_before") + F.col("_seq") - F.col("_first")).cast("bigint")
-    )
-
-
-#: Most columns that a raw CSV file may have.
-MAX_CSV_COLUMNS = 64
-
-
-def _scan_csv_positions(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
-    """The columns of ``types`` by the header of each file, which may order them in its own way."""
-    fields = [f"_c{i}" for i in range(MAX_CSV_COLUMNS)]
-    raw = (
-        spark.read.schema(", ".join(f"{f} string" for f in fields))
-        .option("header", "false")
-        .option("nullValue", "NA")
-        .option("ignoreLeadingWhiteSpace", "true")
-        .option("ignoreTrailingWhiteSpace", "true")
-        .option("recursiveFileLookup", "true")
-        .csv(path)
-    )
-    positioned = _positions(
-        raw.select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_seq"),
-            F.array(*fields).alias("_values"),
-        )
-    )
-    headers = positioned.groupBy("_path").agg(F.min_by("_values", "_pos").alias("_names"))
-    lacking = F.array_except(F.array(*map(F.lit, types)), F.col("_names"))
-    problem = F.concat(F.col("_path"), F.lit(" lacks columns "), F.array_join(lacking, ", "))
-    headers = headers.withColumn("_names", F.when(F.size(lacking) == 0, F.col("_names")).otherwise(F.raise_error(problem)))
-
-    def value(name: str, kind: str) -> F.Column:
-        return F.get("_values", (F.array_position("_names", F.lit(name)) - 1).cast("int")).try_cast(kind).alias(name)
-
-    rows = positioned.where(F.col("_pos") > 0).join(headers, "_path")
-    return rows.select(
-        F.url_decode(F.regexp_replace(F.regexp_replace("_path", r"^file:/*", "/"), r"\+", "%2B")).alias("_path"),
-        (F.col("_pos") - 1).alias("_pos"),
-        *[value(name, kind) for name, kind in types.items()],
-    )
-
-
 def read_trip_csvs(spark: SparkSession, path: str) -> DataFrame:
     """Read whole-trip CSVs (with header) into landed rows: in_path, line_no and the six signals.
 
-    Columns are bound by the header of each file, so files that order them
-    differently load together. Every column is read as a string and the six
-    signals are cast with ``try_cast`` (an unparseable value becomes NULL). ``NA`` and empty fields are NULL. The line
-    number is each row's 1-based position in its file, captured at the scan.
+    Columns are found by the header of each file, so files with further columns
+    or another order load together. An empty field, and one that isn't a number, is
+    NULL. The line number is each row's 1-based position in its file.
     """
-    rows = _scan_csv_positions(spark, path, SIGNAL_TYPES)
-    return rows.select(
-        F.col("_path").alias("in_path"), (F.col("_pos") + F.lit(1)).alias("line_no"), *SIGNAL_COLUMNS
-    )
+    rows = read_positioned_csv(spark, path, SIGNAL_TYPES)
+    return rows.select("in_path", (F.col("position") + 1).alias("line_no"), *SIGNAL_COLUMNS)
 
 
 CLIP_FILE_TYPES = {
@@ -186,13 +126,16 @@ def read_signal_clip_csvs(spark: SparkSession, path: str) -> DataFrame:
     ``file`` is the name without '.csv'; ``frame`` is the row position plus the
     start frame at the end of the name. A clip cut from a trip with lost lines
     has fewer rows, so its later rows come back shifted to earlier frames; the
-    trip frame table keeps the true frames.
+    trip frame table keeps the true frames. ``in_path`` and ``line_no`` (from 1) tell
+    where each row stands.
     """
-    rows = _scan_csv_positions(spark, path, CLIP_FILE_TYPES)
-    file = strip_suffix(name_of("_path"), ".csv")
+    rows = read_positioned_csv(spark, path, CLIP_FILE_TYPES)
+    file = strip_suffix(name_of("in_path"), ".csv")
     start = F.regexp_extract(file, r"_([0-9]+)$", 1)
     return rows.select(
         file.alias("file"),
-        (F.col("_pos") + F.when(start != "", start.cast("bigint"))).alias("frame"),
+        (F.col("position") + F.when(start != "", start.cast("bigint"))).alias("frame"),
         *CLIP_FILE_TYPES,
+        "in_path",
+        (F.col("position") + 1).alias("line_no"),
     )

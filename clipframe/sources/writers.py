@@ -121,8 +121,8 @@ def write_epoch_csvs(
     manifest is evaluated (e.g. ``count()``). Each epoch is one group of at
     most a few thousand rows, written by one task; the file is first written
     under a hidden temporary name and then moved into place, so a retried or
-    speculative task leaves one complete file. NULL is written as 'NA' and NaN
-    as 'NaN'. The ``order`` columns need not be among the written ``columns``.
+    speculative task leaves one complete file. Values are written so that
+    the readers in ``csv_files`` give them back exactly. The ``order`` columns need not be among the written ``columns``.
     Like Spark's default save mode, an existing ``root`` is refused; with
     ``resume`` a job that failed there goes on and writes its files anew.
     """
@@ -133,27 +133,30 @@ def write_epoch_csvs(
     system, path = file_system(df.sparkSession, root)
     if not resume and system.exists(path):
         raise FileExistsError(f"{root} already exists")
+    system.mkdirs(path)
 
     def write_group(rows: pa.Table) -> pa.Table:
         # Self-contained (no module-level helpers), so executors need only pyarrow.
-        import csv
-        import io
-
         from pyarrow import fs
 
+        def field(value) -> str:
+            if value is None:
+                return ""
+            if isinstance(value, str):
+                plain = value.strip() == value != "" and not set(value) & set(',"\r\n')
+                return value if plain else '"' + value.replace('"', '""') + '"'
+            return "NaN" if value != value else str(value)
+
         filesystem, base = fs.FileSystem.from_uri(location) if "://" in location else (fs.LocalFileSystem(), location)
         filesystem.create_dir(base, recursive=True)
         name = str(rows[key][0])
         ordered = rows.sort_by([(c, "ascending") for c in order])
-        text = io.StringIO()
-        lines = csv.writer(text, lineterminator="\n")
-        lines.writerow(columns)
-        cells = [["NA" if v is None else "NaN" if v != v else v for v in ordered[c].to_pylist()] for c in columns]
-        lines.writerows(zip(*cells))
+        lines = [",".join(columns)]
+        lines += [",".join(map(field, row)) for row in zip(*(ordered[c].to_pylist() for c in columns))]
         target = f"{base}/{name}{suffix}"
-        temporary = f"{base}/.{name}{suffix}.{uuid.uuid4().hex}.tmp"
+        temporary = f"{base}/.{uuid.uuid4().hex}.tmp"
         with filesystem.open_output_stream(temporary) as out:
-            out.write(text.getvalue().encode("utf-8"))
+            out.write("\n".join([*lines, ""]).encode())
         filesystem.move(temporary, target)
         return pa.table({key: [name], "path": [f"{root}/{name}{suffix}"], "n_rows": pa.array([len(rows)], pa.int64())})
 

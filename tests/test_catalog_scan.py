@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from clipframe.sources.catalog import list_files, scan_files
 
 
 def test_scan_matches_walk(spark, tmp_path):
-    # A made-up delivery tree, with an empty file and names Spark's file sources skip.
+    # A made-up delivery tree, with an empty file and names that Spark's own file sources skip.
     tree = {
         "videos/2-panel/trip_1_100.mp4": b"x" * 10,
         "videos/2-panel/trip_1_700.mp4": b"x" * 3,
@@ -17,6 +19,8 @@ def test_scan_matches_walk(spark, tmp_path):
         "annotation/empty.csv": b"",
         "annotation/_hidden.csv": b"z",
         "notes.txt": b"n",
+        "Übergabe 100%/.a+b.c.txt": b"",
+        "videos/2-panel/deeper/still/x": b"1",
     }
     for rel, data in tree.items():
         path = tmp_path / rel
@@ -27,10 +31,11 @@ def test_scan_matches_walk(spark, tmp_path):
     for folder, _, names in os.walk(tmp_path):
         for name in names:
             full = os.path.join(folder, name)
-            if name.startswith(("_", ".")) or os.path.getsize(full) == 0:
-                continue
             walked.add((full, name.rsplit(".", 1)[0], os.path.getsize(full)))
-    assert got == walked
+    assert got == walked and len(got) == len(tree)
+    assert [r.file for r in scan_files(spark, str(tmp_path)).collect()] == ["notes"]
+    with pytest.raises(FileNotFoundError):
+        scan_files(spark, f"{tmp_path}/none")
     catalog = scan_files(spark, str(tmp_path), recursive=True)
     two = {r.file for r in list_files(catalog, f"{tmp_path}/videos/2-panel", r"[.]mp4$").collect()}
     assert two == {"trip_1_100", "trip_1_700"}

@@ -110,7 +110,7 @@ def test_epoch_files_by_uri_and_resumed(spark, tmp_path):
     assert folder.startswith("file:")
     for resume in (False, True):
         write_epoch_csvs(df, folder, resume=resume).count()
-        assert (tmp_path / "labels" / "e_1_glance.csv").read_text() == "frame,label\n1,NA\n2,NaN\n3,0.5\n"
+        assert (tmp_path / "labels" / "e_1_glance.csv").read_text() == "frame,label\n1,\n2,NaN\n3,0.5\n"
 
 
 def test_agreement_may_skip_missing_labels(spark):
