@@ -20,8 +20,8 @@ def _c(col: str | Column) -> Column:
 
 
 def trim_space(col: str | Column) -> Column:
-    """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space: Unicode's, so no-break spaces too."""
+    return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
 
 
 def blank_to_null(col: str | Column) -> Column:

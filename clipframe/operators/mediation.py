@@ -141,9 +141,9 @@ def unresolved_disputes(worklist: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def reviewer_summary(current: DataFrame, worklist: DataFrame) -> DataFrame:
+def reviewer_summary(current: DataFrame, aligned: DataFrame) -> DataFrame:
     """Per reviewer, how current decisions on disputed frames split: old, new, other, blank."""
-    disputed = worklist.select("file", "frame").distinct()
+    disputed = aligned.where("bad_match").select("file", "frame").distinct()
     on_worklist = current.join(disputed, ["file", "frame"], "left_semi")
     is_old = F.coalesce(F.col("decided") == F.col("old_label"), F.lit(False))
     is_new = F.coalesce(F.col("decided") == F.col("new_label"), F.lit(False)) & ~is_old
@@ -157,11 +157,9 @@ def reviewer_summary(current: DataFrame, worklist: DataFrame) -> DataFrame:
     )
 
 
-def stale_decisions(current: DataFrame, worklist: DataFrame, aligned: DataFrame) -> DataFrame:
-    """Current decisions for frames not on the worklist, and whether the frame is aligned at all."""
-    disputed = worklist.select("file", "frame").distinct()
-    aligned_keys = aligned.select("file", "frame").distinct().withColumn("_aligned", F.lit(True))
-    stale = current.join(disputed, ["file", "frame"], "left_anti")
-    return stale.join(aligned_keys, ["file", "frame"], "left").select(
-        "file", "frame", "reviewer", "decided", "decided_at", F.coalesce(F.col("_aligned"), F.lit(False)).alias("aligned")
+def stale_decisions(current: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Current decisions for frames that aren't disputed, and whether the frame is aligned at all."""
+    frames = aligned.groupBy("file", "frame").agg(F.bool_or(F.coalesce("bad_match", F.lit(False))).alias("_disputed"))
+    return current.join(frames, ["file", "frame"], "left").where(~F.coalesce("_disputed", F.lit(False))).select(
+        "file", "frame", "reviewer", "decided", "decided_at", F.col("_disputed").isNotNull().alias("aligned")
     )

@@ -8,17 +8,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipframe.functions.logic import pct_half_even
-from clipframe.operators.signals import CLIP_COLUMNS, EPOCH_FRAMES, epoch_windows
+from clipframe.functions.logic import blank_to_null, pct_half_even
+from clipframe.operators.signals import CLIP_COLUMNS, EPOCH_FRAMES, epoch_windows, in_windows
+
+#: Glance target of a driver who watches the road, and targets that say nothing about where they look.
+ON_ROAD = "road_ahead"
+UNKNOWN_TARGETS = ("no eyes visible", "not_codable", "not_annotatable", "not_annotated")
 
 
 def glance_target(label: Column) -> Column:
     """Where a label says the driver looked; NULL for a NULL or blank label."""
-    target = F.lower(F.regexp_replace(label, r"(?U)^\s+|\s+$", ""))
-    return F.when(target != "", target)
+    return F.lower(blank_to_null(label))
 
 
-def judge_frames(mediated: DataFrame, unresolved: DataFrame) -> DataFrame:
+def judge_frames(mediated: DataFrame) -> DataFrame:
     """One row per (file, frame): signals, final label and the reasons to hold the frame back.
 
     ``incomplete``: a source is missing. ``conflicting``: the frame's rows
@@ -26,16 +29,17 @@ def judge_frames(mediated: DataFrame, unresolved: DataFrame) -> DataFrame:
     yet. Rows that merely repeat are one frame.
     """
     values = [*CLIP_COLUMNS, "label"]
+    disputed = F.coalesce("bad_match", F.lit(False)) & F.col("decided").isNull()
     variants = (
         mediated.withColumn("label", F.col("mediated_label")).groupBy("file", "frame", *values)
-        .agg(F.max(F.coalesce("bad_frame", F.lit(False))).alias("incomplete"))
+        .agg(F.bool_or(F.coalesce("bad_frame", F.lit(False))).alias("incomplete"), F.bool_or(disputed).alias("unresolved"))
     )
     frames = variants.groupBy("file", "frame").agg(
-        F.min(F.struct(*values)).alias("row"), F.max("incomplete").alias("incomplete"), (F.count("*") > 1).alias("conflicting")
+        F.min(F.struct(*values)).alias("row"), F.bool_or("incomplete").alias("incomplete"),
+        F.bool_or("unresolved").alias("unresolved"), (F.count("*") > 1).alias("conflicting"),
     )
-    open_frames = unresolved.select("file", "frame").distinct().withColumn("unresolved", F.lit(True))
     reasons = [F.when(F.col(c), F.lit(c)) for c in ("incomplete", "conflicting", "unresolved")]
-    return frames.join(open_frames, ["file", "frame"], "left").select(
+    return frames.select(
         "file", "frame", "row.*", F.array_compact(F.array(*reasons)).alias("reasons")
     )
 
@@ -75,6 +79,41 @@ def glance_episodes(final: DataFrame, frames_per_second: int = 30) -> DataFrame:
     return found.select("file", "target", "first_frame", "last_frame", length.alias("n_frames"), (length / frames_per_second).alias("duration_s"))
 
 
+def eyes_off_road(glances: DataFrame, epochs: DataFrame, frames_per_second: int = 30, long_frames: int = 60) -> DataFrame:
+    """Per driver: share of frames off the road, and the number and length of looks away.
+
+    A look away is a chain of glances off the road without a gap, whatever they
+    turn to. Frames that can't be coded are neither on nor off the road.
+    """
+    seen = glances.where(~F.col("target").isin(*UNKNOWN_TARGETS)).withColumn("_off", F.col("target") != ON_ROAD)
+    order = Window.partitionBy("file").orderBy("first_frame")
+    begins = ~F.coalesce(F.lag("last_frame").over(order) == F.col("first_frame") - 1, F.lit(False))
+    away = seen.where("_off").withColumn("_look", F.when(begins, 1).otherwise(0))
+    away = away.withColumn("_look", F.sum("_look").over(order)).groupBy("file", "_look").agg(F.sum("n_frames").alias("n"))
+    looks = away.groupBy("file").agg(F.count("*").alias("looks"), F.count_if(F.col("n") > long_frames).alias("long"), F.max("n").alias("longest"))
+    frames = seen.groupBy("file").agg(F.sum("n_frames").alias("n"), F.sum(F.when(F.col("_off"), F.col("n_frames")).otherwise(0)).alias("off"))
+    every = glances.select("file").distinct().join(frames, "file", "left").join(looks, "file", "left").na.fill(0, ["n", "off", "looks", "long"])
+    n = F.sum("n")
+    return every.join(epochs.select("file", "subject_id"), "file", "left").groupBy("subject_id").agg(
+        n.alias("n_frames"), F.when(n > 0, F.sum("off") / n).alias("off_share"), F.sum("looks").alias("n_looks"),
+        F.sum("long").alias("n_long"), (F.max("longest") / frames_per_second).alias("longest_s"),
+    )
+
+
+def gaze_around_changes(changes: DataFrame, delivered: DataFrame, released: DataFrame, frames_per_second: int = 30) -> DataFrame:
+    """Glance targets by whole seconds before and after each kind of automation change.
+
+    ``changes`` are rows of ``automation_changes``. A change counts in every
+    epoch whose window holds it, and meets that epoch's frames only.
+    """
+    held = in_windows(changes, epoch_windows(delivered)).select("file", "from_level", "to_level", F.col("frame").alias("_at"))
+    targets = released.select("file", "frame", glance_target(F.col("label")).alias("target")).where("target is not null")
+    offset = F.floor((F.col("frame") - F.col("_at")) / frames_per_second).alias("offset_s")
+    kind = ["from_level", "to_level", "offset_s"]
+    counts = held.join(targets, "file").groupBy("from_level", "to_level", offset, "target").agg(F.count("*").alias("n_frames"))
+    return counts.withColumn("share", F.col("n_frames") / F.sum("n_frames").over(Window.partitionBy(*kind)))
+
+
 def label_set_agreement(aligned: DataFrame) -> DataFrame:
     """For each two label sets, how often they differ and Cohen's kappa, over frames that both label.
 

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from clipframe.functions.names import split_delivered
 from clipframe.functions.timecode import frames_to_millis, millis_to_seconds
 from clipframe.layout import DEFAULT_LAYOUT, Layout
-from clipframe.sources.signals import automation_level, trip_label_of
+from clipframe.sources.signals import ROWS_PER_CHUNK, automation_level, trip_label_of
 
 EPOCH_FRAMES = 600
 FPS = 30
@@ -37,6 +37,15 @@ def epoch_windows(delivered: DataFrame) -> DataFrame:
     )
 
 
+def in_windows(rows: DataFrame, epochs: DataFrame, length: int = EPOCH_FRAMES) -> DataFrame:
+    """``rows`` (trip_label_share, frame, ...) with the ``file`` of each epoch whose window holds them."""
+    first = F.floor(F.col("start_frame") / F.lit(length))
+    last = F.floor((F.col("start_frame") + F.lit(length - 1)) / F.lit(length))
+    buckets = epochs.select("file", "trip_label_share", "start_frame", F.explode(F.sequence(first, last)).alias("_bucket"))
+    joined = rows.withColumn("_bucket", F.floor(F.col("frame") / F.lit(length))).join(buckets, ["trip_label_share", "_bucket"])
+    return joined.where(F.col("frame").between(F.col("start_frame"), F.col("start_frame") + F.lit(length - 1)))
+
+
 def clip_rows(can_trip_rows: DataFrame, epochs: DataFrame, length: int = EPOCH_FRAMES) -> DataFrame:
     """Landed signal rows inside each epoch window, one row per (epoch, landed row).
 
@@ -44,14 +53,6 @@ def clip_rows(can_trip_rows: DataFrame, epochs: DataFrame, length: int = EPOCH_F
     (file, in_path, line_no) together with their own grouping, so no extra
     shuffle is spent on it. Overlapping epochs each get the row.
     """
-    first = F.floor(F.col("start_frame") / F.lit(length))
-    last = F.floor((F.col("start_frame") + F.lit(length - 1)) / F.lit(length))
-    buckets = epochs.select(
-        "file",
-        "trip_label_share",
-        "start_frame",
-        F.explode(F.sequence(first, last)).alias("_bucket"),
-    )
     # Only the join keys are computed on every landed row; the automation level
     # is derived after the join, on the rows that fall inside an epoch.
     rows = can_trip_rows.select(
@@ -59,21 +60,73 @@ def clip_rows(can_trip_rows: DataFrame, epochs: DataFrame, length: int = EPOCH_F
         "lateral_acceleration", "acc_active", "lkas_mode",
         trip_label_of("in_path").alias("trip_label_share"),
         (F.col("line_no") - F.lit(1)).cast("bigint").alias("frame"),
-    ).withColumn("_bucket", F.floor(F.col("frame") / F.lit(length)))
-    joined = rows.join(buckets, ["trip_label_share", "_bucket"])
-    inside = F.col("frame").between(F.col("start_frame"), F.col("start_frame") + F.lit(length - 1))
-    return joined.where(inside).withColumn("automation_level", automation_level()).select(
+    )
+    return in_windows(rows, epochs, length).withColumn("automation_level", automation_level()).select(
         "file", "in_path", "line_no", "frame", *CLIP_COLUMNS
     )
 
 
-def clip_trip_signals(can_trip_rows: DataFrame, epochs: DataFrame, length: int = EPOCH_FRAMES) -> DataFrame:
-    """Signal clip of every epoch: file, frame and the five clip columns, one row per trip line.
+def clip_frame_rows(trip_frames: DataFrame, epochs: DataFrame, length: int = EPOCH_FRAMES) -> DataFrame:
+    """As ``clip_rows``, from the frame table that ``ingest_trip_signals`` landed.
+
+    That table is partitioned by trip, so Spark reads only the folders of trips that have an epoch.
+    """
+    rows = trip_frames.select("in_path", "trip_label_share", "frame", *CLIP_COLUMNS)
+    return in_windows(rows, epochs, length).select("file", "in_path", (F.col("frame") + 1).alias("line_no"), "frame", *CLIP_COLUMNS)
+
+
+def automation_changes(can_trip_rows: DataFrame) -> DataFrame:
+    """(trip_label_share, frame, from_level, to_level) of every change of the automation level.
+
+    Rows without a state code are passed over. Lines are compared within chunks of
+    ``ROWS_PER_CHUNK`` and chunk ends with each other, so a long trip spreads over tasks.
+    """
+    known = can_trip_rows.where("acc_active is not null and lkas_mode is not null")
+    rows = known.select("in_path", "line_no", automation_level().alias("to_level")).distinct()
+    chunk = F.floor(F.col("line_no") / ROWS_PER_CHUNK).alias("_chunk")
+    inside = Window.partitionBy("in_path", "_chunk").orderBy("line_no")
+    rows = rows.select("*", chunk).withColumn("from_level", F.lag("to_level").over(inside))
+    ends = rows.groupBy("in_path", "_chunk").agg(
+        F.min("line_no").alias("line_no"), F.min_by("to_level", "line_no").alias("to_level"), F.max_by("to_level", "line_no").alias("_end")
+    )
+    across = ends.withColumn("from_level", F.lag("_end").over(Window.partitionBy("in_path").orderBy("_chunk")))
+    columns = ["in_path", "line_no", "from_level", "to_level"]
+    changes = rows.select(*columns).unionByName(across.select(*columns)).where("from_level <> to_level")
+    return changes.select(trip_label_of("in_path").alias("trip_label_share"), (F.col("line_no") - 1).alias("frame"), "from_level", "to_level")
+
+
+def clock_check(can_trip_rows: DataFrame, fps: int = FPS) -> DataFrame:
+    """Per trip file: lines, lost lines, steps back of the clock, and its largest drift from the line count in seconds.
+
+    Lines whose clock isn't a finite number count as lines only. The comparison with the
+    line before runs in chunks, as in ``automation_changes``.
+    """
+    lines = can_trip_rows.select("in_path", "line_no", "ts_micro").distinct()
+    finite = ~F.isnan("ts_micro") & (F.abs("ts_micro") != float("inf"))
+    counts = lines.groupBy("in_path").agg(
+        F.count("*").alias("n_lines"), (F.max("line_no") - F.min("line_no") + 1 - F.count("*")).alias("n_lost"),
+        F.min_by("ts_micro", F.when(finite, F.col("line_no"))).alias("_ts"), F.min(F.when(finite, F.col("line_no"))).alias("_line"),
+    )
+    clocks = lines.where(finite).withColumn("_chunk", F.floor(F.col("line_no") / ROWS_PER_CHUNK))
+    before = F.lag("ts_micro").over(Window.partitionBy("in_path", "_chunk").orderBy("line_no"))
+    drift = (F.col("ts_micro") - F.col("_ts")) / 1_000_000 - (F.col("line_no") - F.col("_line")) / fps
+    chunks = clocks.withColumn("_back", F.col("ts_micro") < before).join(counts.select("in_path", "_ts", "_line"), "in_path").groupBy("in_path", "_chunk").agg(
+        F.count_if("_back").alias("_back"), F.max(F.abs(drift)).alias("_drift"),
+        F.min_by("ts_micro", "line_no").alias("_first"), F.max_by("ts_micro", "line_no").alias("_last"),
+    )
+    across = F.col("_first") < F.lag("_last").over(Window.partitionBy("in_path").orderBy("_chunk"))
+    found = chunks.withColumn("_across", F.coalesce(across, F.lit(False)).cast("long")).groupBy("in_path").agg(
+        F.sum(F.col("_back") + F.col("_across")).alias("n_back"), F.max("_drift").alias("max_drift_s")
+    )
+    return counts.join(found, "in_path", "left").select("in_path", "n_lines", "n_lost", F.coalesce("n_back", F.lit(0)).alias("n_back"), "max_drift_s")
+
+
+def clip_trip_signals(rows: DataFrame) -> DataFrame:
+    """Signal clip of every epoch: file, frame and the five clip columns, one row per trip line, from ``clip_rows``.
 
     Lines landed twice are identical rows, so ``distinct`` removes them; it
     deduplicates within each task before hashing on the whole row.
     """
-    rows = clip_rows(can_trip_rows, epochs, length)
     return rows.distinct().select("file", "frame", *CLIP_COLUMNS)
 
 

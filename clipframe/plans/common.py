@@ -20,14 +20,20 @@ from clipframe.session import new_run_dir
 from clipframe.sources.annotations import distinct_documents
 from clipframe.sources.decisions import read_decisions
 from clipframe.sources.labels import read_label_files
+from clipframe.sources.signals import read_trip_frames
 from clipframe.sources.tables import read_table
 from clipframe.sources.writers import write_table
 
 
 class Study:
-    """Source tables of one tables folder and the frames derived from them."""
+    """Source tables of one tables folder and the frames derived from them.
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout = DEFAULT_LAYOUT):
+    Signals come from the raw ``can_trip_rows`` or, where ``trip_frames`` names the frame
+    table of the ingest job, from there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, layout: Layout = DEFAULT_LAYOUT, trip_frames: str | None = None):
+        self.trip_frames = trip_frames
         self.spark = spark
         self.root = root
         self.layout = layout
@@ -82,11 +88,14 @@ class Study:
 
     @cached_property
     def clip_rows(self) -> DataFrame:
-        return sig.clip_rows(self.can_trip_rows, sig.epoch_windows(self.delivered))
+        epochs = sig.epoch_windows(self.delivered)
+        if self.trip_frames is None:
+            return sig.clip_rows(self.can_trip_rows, epochs)
+        return sig.clip_frame_rows(read_trip_frames(self.spark, self.trip_frames), epochs)
 
     @cached_property
     def clips(self) -> DataFrame:
-        return sig.clip_trip_signals(self.can_trip_rows, sig.epoch_windows(self.delivered))
+        return sig.clip_trip_signals(self.clip_rows)
 
     @cached_property
     def aligned(self) -> DataFrame:

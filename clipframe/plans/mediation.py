@@ -64,13 +64,13 @@ def unresolved_disputes(spark: SparkSession, root: str) -> DataFrame:
 def reviewer_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per reviewer, how current decisions on disputed frames split."""
     study = Study(spark, root)
-    return med.reviewer_summary(study.current_decisions, study.worklist)
+    return med.reviewer_summary(study.current_decisions, study.aligned)
 
 
 def stale_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Current decisions for frames that are not disputed."""
     study = Study(spark, root)
-    return med.stale_decisions(study.current_decisions, study.worklist, study.aligned)
+    return med.stale_decisions(study.current_decisions, study.aligned)
 
 
 def labelled_frames(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

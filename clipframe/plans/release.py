@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipframe.operators import mediation as med
 from clipframe.operators import release as rel
+from clipframe.operators import signals as sig
 from clipframe.plans.common import Study, compute_once, output_dir
 from clipframe.sources.writers import write_table
 
@@ -19,17 +19,34 @@ def release_labelled_dataset(spark: SparkSession, root: str, out_dir: str | None
     still disputed, each with its reasons.
     """
     out = output_dir(spark, out_dir, "release")
-    study = Study(spark, root)
-    open_frames = med.unresolved_disputes(study.worklist, study.current_decisions)
-    judged = compute_once(rel.judge_frames(study.mediated, open_frames), "judged-frames")
+    judged = compute_once(rel.judge_frames(Study(spark, root).mediated), "judged-frames")
     write_table(judged.where(F.size("reasons") > 0), f"{out}/held_back")
     released = judged.where(F.size("reasons") == 0).drop("reasons")
     return spark.read.schema(released.schema).parquet(write_table(released, f"{out}/released"))
 
 
-def glance_by_automation_level(spark: SparkSession, root: str) -> DataFrame:
-    """How drivers divide their glances at each automation level."""
-    return rel.glance_by_automation_level(release_labelled_dataset(spark, root), Study(spark, root).delivered_trips)
+def _released(spark: SparkSession, root: str, released: str | None) -> DataFrame:
+    return release_labelled_dataset(spark, root) if released is None else spark.read.parquet(released)
+
+
+def glance_by_automation_level(spark: SparkSession, root: str, released: str | None = None) -> DataFrame:
+    """How drivers divide their glances at each automation level.
+
+    ``released`` is the path of a finished release; without it the release job runs first.
+    """
+    return rel.glance_by_automation_level(_released(spark, root, released), Study(spark, root).delivered_trips)
+
+
+def eyes_off_road(spark: SparkSession, root: str) -> DataFrame:
+    """Per driver, how much and how long they look away from the road."""
+    return rel.eyes_off_road(glance_episodes(spark, root), Study(spark, root).delivered_trips)
+
+
+def gaze_around_automation_changes(spark: SparkSession, root: str, released: str | None = None) -> DataFrame:
+    """Where drivers look in the seconds before and after each kind of automation change."""
+    study = Study(spark, root)
+    changes = sig.automation_changes(study.can_trip_rows)
+    return rel.gaze_around_changes(changes, study.delivered, _released(spark, root, released))
 
 
 def _final_labels(study: Study) -> DataFrame:

@@ -46,9 +46,17 @@ def load_trip_signal_files(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("in_path", (F.col("line_no") - 1).alias("frame"), *SIGNAL_COLUMNS, _level().alias("automation_level"))
 
 
-def clip_trip_signals(spark: SparkSession, root: str) -> DataFrame:
-    """Signal clip of every delivered epoch."""
-    return Study(spark, root).clips
+def clip_trip_signals(spark: SparkSession, root: str, trip_frames: str | None = None) -> DataFrame:
+    """Signal clip of every delivered epoch.
+
+    With ``trip_frames``, the table that ``ingest_trip_signals`` wrote, only the trips that have an epoch are read.
+    """
+    return Study(spark, root, trip_frames=trip_frames).clips
+
+
+def trip_clock_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per trip file, whether its clock agrees with its line count."""
+    return sig.clock_check(Study(spark, root).can_trip_rows)
 
 
 def signal_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -61,3 +61,19 @@ SELECT file, automation_level, count(*) AS n_frames,
        count(*) FILTER (WHERE lower(CAST(lateral_acceleration AS VARCHAR)) = 'nan') AS n_nan_lateral
 FROM clips GROUP BY file, automation_level""",
 )
+
+TRIP_CLOCK_CHECK_SQL = """
+WITH lines AS (SELECT DISTINCT in_path, line_no, ts_micro FROM can_trip_rows),
+clocks AS (
+  SELECT *, lag(ts_micro) OVER w AS before, first_value(ts_micro) OVER w AS ts0, first_value(line_no) OVER w AS line0
+  FROM lines WHERE CAST(ts_micro AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf')
+  WINDOW w AS (PARTITION BY in_path ORDER BY line_no)
+),
+drifts AS (
+  SELECT in_path, count(*) FILTER (WHERE ts_micro < before) AS n_back,
+         max(abs((ts_micro - ts0) / 1000000 - (line_no - line0) / 30)) AS max_drift_s
+  FROM clocks GROUP BY in_path
+)
+SELECT l.in_path, count(*) AS n_lines, max(line_no) - min(line_no) + 1 - count(*) AS n_lost,
+       coalesce(min(n_back), 0) AS n_back, min(max_drift_s) AS max_drift_s
+FROM lines l LEFT JOIN drifts d ON l.in_path = d.in_path GROUP BY l.in_path"""

@@ -100,6 +100,12 @@ def ingest_trip_signals(can_trip_rows: DataFrame, rows_per_chunk: int = ROWS_PER
     )
 
 
+def read_trip_frames(spark: SparkSession, path: str) -> DataFrame:
+    """The frame table that the ingest job landed, one folder per trip."""
+    types = {"in_path": "string", "trip_label_share": "string", "frame": "bigint", **SIGNAL_TYPES, "automation_level": "string"}
+    return spark.read.schema(", ".join(f"{name} {types[name]}" for name in FRAME_TABLE_COLUMNS)).parquet(path)
+
+
 def read_trip_csvs(spark: SparkSession, path: str) -> DataFrame:
     """Read whole-trip CSVs (with header) into landed rows: in_path, line_no and the six signals.
 

@@ -10,19 +10,37 @@ from tests.conftest import data_root
 
 NAN = float("nan")
 MEDIATED = "file string, frame bigint, ts_micro double, vehicle_speed_mph double, steering_wheel_position_deg double, " \
-    "automation_level string, lateral_acceleration double, mediated_label string, bad_frame boolean"
+    "automation_level string, lateral_acceleration double, mediated_label string, bad_frame boolean, bad_match boolean, decided string"
 
 
 def test_frames_are_held_back_for_every_reason(spark):
-    def row(frame, label="road", bad=False, speed=1.0):
-        return ("e_1", frame, 0.0, speed, None, "manual", NAN, label, bad)
+    def row(frame, label="road", bad=False, speed=1.0, disputed=False, decided=None):
+        return ("e_1", frame, 0.0, speed, None, "manual", NAN, label, bad, disputed, decided)
 
-    rows = [row(1), row(1), row(2, bad=True), row(3), row(3, "left"), row(4), row(5), row(5, speed=2.0, bad=True)]
-    open_frames = spark.createDataFrame([("e_1", 4), ("e_1", 5)], "file string, frame bigint")
-    found = rel.judge_frames(spark.createDataFrame(rows, MEDIATED), open_frames).collect()
+    rows = [row(1), row(1, disputed=None), row(2, bad=True), row(3), row(3, "left"), row(4, disputed=True), row(5, disputed=True),
+            row(5, speed=2.0, bad=True), row(6, disputed=True, decided="road")]
+    found = rel.judge_frames(spark.createDataFrame(rows, MEDIATED)).collect()
     assert {r.frame: r.reasons for r in found} == {
-        1: [], 2: ["incomplete"], 3: ["conflicting"], 4: ["unresolved"], 5: ["incomplete", "conflicting", "unresolved"]}
-    assert len(found) == 5
+        1: [], 2: ["incomplete"], 3: ["conflicting"], 4: ["unresolved"], 5: ["incomplete", "conflicting", "unresolved"], 6: []}
+    assert len(found) == 6
+
+
+def test_eyes_off_road(spark):
+    glances = [("a", "left", 0, 49), ("a", "phone", 50, 69), ("a", "road_ahead", 70, 79), ("a", "eyes closed", 80, 80), ("a", "left", 82, 82),
+               ("b", "not_codable", 0, 9), ("c", "road_ahead", 5, 9), ("d", "left", 0, 59), ("d", "not_codable", 60, 60), ("d", "left", 61, 61)]
+    rows = spark.createDataFrame([(*g, g[3] - g[2] + 1) for g in glances], "file string, target string, first_frame bigint, last_frame bigint, n_frames bigint")
+    epochs = spark.createDataFrame([("a", 1), ("c", 1), ("b", 2), ("d", None)], "file string, subject_id bigint")
+    assert {tuple(r) for r in rel.eyes_off_road(rows, epochs).collect()} == {
+        (1, 87, 72 / 87, 3, 1, 70 / 30), (2, 0, None, 0, 0, None), (None, 61, 1.0, 2, 0, 2.0)}
+
+
+def test_gaze_around_automation_changes(spark):
+    changes = spark.createDataFrame([("t_1", 130, "L0", "L2"), ("t_1", 5000, "L0", "L2"), ("u_1", 130, "L0", "L2")], "trip_label_share string, frame bigint, from_level string, to_level string")
+    delivered = spark.createDataFrame([("t_1_100",), ("t_1_131",)], "file string")
+    labels = [("t_1_100", 99 + n, label) for n, label in ((1, "Left "), (30, "road"), (31, "left"), (32, None), (60, "left"), (61, "left"))]
+    released = spark.createDataFrame([*labels, ("t_1_131", 131, "road")], "file string, frame bigint, label string")
+    found = {tuple(r)[2:] for r in rel.gaze_around_changes(changes, delivered, released).collect()}
+    assert found == {(-1, "left", 1, 0.5), (-1, "road", 1, 0.5), (0, "left", 2, 1.0), (1, "left", 1, 1.0)}
 
 
 def test_glances(spark):

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from clipframe.operators import signals as sig
 from clipframe.operators.signals import clip_rows
+from clipframe.plans import signals
 from clipframe.sources.signals import read_trip_csvs
+from clipframe.sources.tables import SCHEMAS
+from tests.conftest import data_root
 
 
 def _trip_rows(spark, lengths: dict):
@@ -99,3 +104,24 @@ def test_raw_csv_landing_equals_table_landing(spark, tmp_path):
     expected = signals.ingest_trip_signals(spark, tables, str(tmp_path / "out2")).where(F.col("in_path").isin(trips))
     cols = ["in_path", "frame", "ts_micro", "vehicle_speed_mph", "acc_active", "lkas_mode", "automation_level"]
     assert sorted(got.select(*cols).collect()) == sorted(expected.select(*cols).collect())
+
+
+@pytest.mark.parametrize("chunk", [3, 1 << 20])
+def test_automation_changes_and_clocks(spark, chunk, monkeypatch):
+    # Made-up trip: line, clock in microseconds, cruise and lane-keeping states. Line 6 is lost, line 4 was sent twice.
+    monkeypatch.setattr(sig, "ROWS_PER_CHUNK", chunk)
+    nan, step = float("nan"), 1_000_000 / 30
+    lines = [(1, nan, 0, 0), (2, step, 0, 0), (3, 2 * step, None, 0), (4, 3 * step, 1, 0), (4, 3 * step, 1, 0), (5, 2 * step, 1, 2), (7, 6 * step + 500_000, 1, None), (8, 7 * step, 0, 1)]
+    rows = spark.createDataFrame([("/can/t_1.csv", n, ts, 0.0, 0.0, 0.0, acc, lkas) for n, ts, acc, lkas in lines] + [("/can/u_1.csv", 9, nan, 0.0, 0.0, 0.0, 0, 0)], SCHEMAS["can_trip_rows"])
+    assert sorted(map(tuple, sig.automation_changes(rows).collect())) == [("t_1", 3, "L0", "L1"), ("t_1", 4, "L1", "L2"), ("t_1", 7, "L2", "L0")]
+    found = {r.in_path[5]: tuple(r)[1:] for r in sig.clock_check(rows).collect()}
+    assert found["u"] == (1, 0, 0, None)
+    assert found["t"][:3] == (7, 1, 2) and found["t"][3] == pytest.approx(0.5)
+
+
+def test_landed_frames_give_the_same_clips_from_fewer_folders(spark, tmp_path):
+    tables = str(data_root() / "sf0.001")
+    signals.ingest_trip_signals(spark, tables, str(tmp_path))
+    expected, found = signals.clip_trip_signals(spark, tables), signals.clip_trip_signals(spark, tables, f"{tmp_path}/trip_frames")
+    assert expected.count() == found.count() > 0 and expected.exceptAll(found).count() == 0
+    assert "dynamicpruning" in found._jdf.queryExecution().toString()
