@@ -7,8 +7,8 @@ tables that Spark writes:
 
 - ``dictionary``: the dictionary and its SHA-256.
 - ``blocks``: documents in ascending doc_id order, some thousand a row: their
-  ids, token counts and frame offsets, the compressed frames one after another,
-  and the hash of the dictionary they need.
+  ids and the range of these, token counts and frame offsets, the compressed frames one
+  after another, and the hash of the dictionary they need.
 - ``starts``: for each block, the number of token ids in all blocks before it.
 """
 
@@ -16,9 +16,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 from clipframe.llm.tokens import TokenizerFile
 
-BLOCK = "block long, doc_ids array<long>, n_tokens array<long>, offsets array<long>, frames binary, dictionary_sha256 string"
+BLOCK = "block long, first_id long, last_id long, doc_ids array<long>, n_tokens array<long>, offsets array<long>, frames binary, dictionary_sha256 string"
 DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
 
 
@@ -46,13 +49,15 @@ def write_id_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, samp
     """Encode all ``docs`` (doc_id, text) and write them as a store to the new folder ``path``.
 
     Each document's ids end with ``end_id``; null and empty texts have only
-    that. The dictionary is trained on ``sample`` documents. Rows that share a
-    doc_id follow each other by a hash of their text; null ids come first.
+    that. The dictionary is trained on about ``sample`` documents from all over the table, long ones
+    represented by 8,192 characters from anywhere in them. Rows that share a doc_id follow each
+    other by a hash of their text; null ids come first. An empty table makes an empty store.
     """
     spark, encoder = docs.sparkSession, TokenizerFile.read(tokenizer)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     end = end_id.to_bytes(4, "little")
-    short = docs.select(F.substring("text", 1, 8192)).limit(sample).toArrow()
+    start = (1 + F.rand(7) * F.greatest(F.length("text") - 8192, F.lit(0))).cast("int")
+    short = docs.sample(min(1.0, sample / max(docs.count(), 1)), seed=7).select(F.col("text").substr(start, F.lit(8192))).toArrow()
     dictionary = train_dictionary([ids + end for ids in encoder.encode(short.column(0).to_pylist())])
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, dictionary)], "sha256 string, dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")
@@ -65,13 +70,15 @@ def write_id_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, samp
                 part = batch.slice(at, block_docs)
                 ids = [i + end for i in encoder.encode(part.column(1).to_pylist())]
                 frames = [compress(i) for i in ids]
-                row = [number, part.column(0).to_pylist(), [len(i) // 4 for i in ids], np.cumsum([0, *map(len, frames)]).tolist(), b"".join(frames), digest]
+                docs = part.column(0)
+                span = pc.min_max(docs).as_py()
+                row = [number, span["min"], span["max"], docs.to_pylist(), [len(i) // 4 for i in ids], np.cumsum([0, *map(len, frames)]).tolist(), b"".join(frames), digest]
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row))], schema)
                 number += 1
 
     names = [column.split()[0] for column in BLOCK.split(", ")]
     numbers = pa.list_(pa.int64())
-    schema = pa.schema(list(zip(names, [pa.int64(), numbers, numbers, numbers, pa.binary(), pa.string()])))
+    schema = pa.schema(list(zip(names, [pa.int64(), pa.int64(), pa.int64(), numbers, numbers, numbers, pa.binary(), pa.string()])))
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(blocks, BLOCK).write.parquet(f"{path}/blocks")
 
@@ -90,8 +97,8 @@ def read_id_store(spark: SparkSession, path: str, doc_ids: Sequence[int] | None
     """(doc_id, start, n_tokens, ids) of the documents in the store ``path``, or of ``doc_ids`` alone.
 
     ``start`` counts the ids of all documents before it; ``ids`` are
-    little-endian 32-bit integers. For given documents only the blocks that
-    hold them are read, and only their frames are decompressed.
+    little-endian 32-bit integers. For given documents the scan skips blocks by their
+    range of ids, and only the documents' own frames are decompressed.
     """
     digest, dictionary = spark.read.parquet(f"{path}/dictionary").first()
     if hashlib.sha256(dictionary).hexdigest() != digest:
@@ -112,5 +119,8 @@ def read_id_store(spark: SparkSession, path: str, doc_ids: Sequence[int] | None
     names = [column.split()[0] for column in DOCUMENT.split(", ")]
     blocks = spark.read.parquet(f"{path}/blocks")
     if wanted is not None:
-        blocks = blocks.where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, sorted(wanted))).cast("array<long>")))
+        near = sorted(wanted)
+        ranges = [near[at : at + max(1, len(near) // 64)] for at in range(0, len(near), max(1, len(near) // 64))]
+        inside = [(F.col("first_id") <= r[-1]) & (F.col("last_id") >= r[0]) for r in ranges]
+        blocks = blocks.where(reduce(or_, inside, F.lit(False))).where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, sorted(wanted))).cast("array<long>")))
     return blocks.join(spark.read.parquet(f"{path}/starts"), "block").mapInArrow(documents, DOCUMENT)

@@ -110,7 +110,7 @@ def test_ids_of_words_with_any_latin_letter_equal_the_library(name):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids, word
 
 
-def test_id_store_round_trip(spark, docs, texts, tmp_path):
+def test_id_store_round_trip(spark, docs, texts, tmp_path, capsys):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     write_id_store(docs.repartition(5), str(tmp_path / "store"), path, end_id=1, block_docs=50)
@@ -121,6 +121,10 @@ def test_id_store_round_trip(spark, docs, texts, tmp_path):
         assert (row.start, row.n_tokens, row.ids) == (start, len(ids), np.array(ids, "<u4").tobytes())
         start += len(ids)
     assert sorted(read_id_store(spark, str(tmp_path / "store"), [3, 440]).collect()) == [found[3], found[440]]
+    read_id_store(spark, str(tmp_path / "store"), [440]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "LessThanOrEqual(first_id,440)" in plan and "GreaterThanOrEqual(last_id,440)" in plan
+    assert read_id_store(spark, str(tmp_path / "store"), []).count() == 0
 
 
 def test_id_store_of_few_and_repeated_rows(spark, tmp_path):
