@@ -45,15 +45,16 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(data) if len(data) >= 8 else None
 
 
-def write_id_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, sample: int = 400, block_docs: int = 1024) -> None:
+def write_id_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, sample: int = 400, block_docs: int = 1024, words: int = 800_000) -> None:
     """Encode all ``docs`` (doc_id, text) and write them as a store to the new folder ``path``.
 
     Each document's ids end with ``end_id``; null and empty texts have only
     that. The dictionary is trained on about ``sample`` documents from all over the table, long ones
     represented by 8,192 characters from anywhere in them. Rows that share a doc_id follow each
     other by a hash of their text; null ids come first. An empty table makes an empty store.
+    Each Python process remembers the ids of ``words`` words.
     """
-    spark, encoder = docs.sparkSession, TokenizerFile.read(tokenizer)
+    spark, encoder = docs.sparkSession, TokenizerFile.read(tokenizer, words)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     end = end_id.to_bytes(4, "little")
     start = (1 + F.rand(7) * F.greatest(F.length("text") - 8192, F.lit(0))).cast("int")
