@@ -39,7 +39,8 @@ def test_odd_rows(spark):
     vectors = whole_vectors(spark.createDataFrame(odd, COLUMNS).withColumn("vector", F.lit(0)), 2)
     assert sorted((r.vec_id or 0, r.vector) for r in vectors.collect()) == [(0, [0, -1]), (1, [256, 512]), (1, [256, 512])]
     found, _ = cluster_vectors(vectors, first_centroids(vectors, 40, 2), 5)
-    assert sorted((r.vec_id or 0, r.cluster) for r in found.collect()) == [(0, 0), (1, 0), (1, 0)]
+    # Both first centroids are equal, so the first takes all three rows, moves, and leaves the copies to the second.
+    assert sorted((r.vec_id or 0, r.cluster, r.distance) for r in found.collect()) == [(0, 0, 0), (1, 1, 0), (1, 1, 0)]
     none = vectors.limit(0)
     assert cluster_vectors(none, first_centroids(none, 40, 2), 5)[0].count() == 0
     assert cluster_vectors(none, np.zeros((1, 2), np.int64), 2)[0].count() == 0
