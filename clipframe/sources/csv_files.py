@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from clipframe.session import file_system
 
 #: What the reader takes an empty field for: a character that no text may hold.
-NO_VALUE = "￿"
+NO_VALUE = "\uffff"
 
 
 def exact_csv(spark: SparkSession) -> DataFrameReader:
@@ -92,7 +92,7 @@ def read_positioned_csv(spark: SparkSession, path: str, types: dict[str, str]) -
         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("_line"),
     )
-    names = F.transform(csv_fields(F.regexp_replace("_header", "^﻿", "")), lambda name: F.trim(field_text(name)))
+    names = F.transform(csv_fields(F.regexp_replace("_header", "^\ufeff", "")), lambda name: F.trim(field_text(name)))
     lacking = F.array_except(F.array(*map(F.lit, types)), F.col("_names"))
     problem = F.concat(F.col("_path"), F.lit(" lacks columns "), F.array_join(lacking, ", "))
     rows = _positions(lines, _splits_are_few(spark, path)).where("_pos > 0").withColumn("_names", names)

@@ -71,7 +71,7 @@ def test_trip_files_of_any_layout(spark, tmp_path, split_bytes):
             if line == 5:
                 value |= {"vehicle_speed_mph": "", "lateral_acceleration": "NaN"}
             lines.append(",".join(value.get(c, "0") for c in columns))
-        (tmp_path / f"{name}.csv").write_text(("﻿" if name == "a" else "") + "\n".join(lines) + "\n\n")
+        (tmp_path / f"{name}.csv").write_text(("\ufeff" if name == "a" else "") + "\n".join(lines) + "\n\n")
     default = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
         if split_bytes:
