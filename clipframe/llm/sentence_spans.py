@@ -2,8 +2,8 @@
 
 Every run of consecutive sentences is hashed and looked up in the whole corpus.
 Of each repeated run the first occurrence stays, by doc_id and then by place in
-the text. What any other occurrence covers is removed, together with the words
-around it up to where it differs from the first one.
+the text, and so do others that overlap it. What any later one covers is removed,
+together with the words around it up to where it differs from the first one.
 
 Sentences end at punctuation and line ends. Long ones are cut further after the
 word with the smallest hash of each few words, so equal passages are cut alike
@@ -157,7 +157,9 @@ def _repeated_ranges(docs: DataFrame, sentences: int, least_words: int, cut: int
     place = F.struct("key_id", "key_text", "first_byte", "end_byte")
     # Saved, so that Spark can split the join where many documents share a run.
     firsts = saved(runs.groupBy("run").agg(F.min(place).alias("first")), "first-places")
-    later = runs.join(firsts, "run").where(place != F.col("first"))
+    # A word repeated over and over forms runs that overlap their own first occurrence; those stay with it.
+    same_text = (F.col("key_id") == F.col("first.key_id")) & (F.col("key_text") == F.col("first.key_text"))
+    later = runs.join(firsts, "run").where(~same_text | (F.col("first_byte") >= F.col("first.end_byte")))
     spans = later.groupBy("key_id", "key_text").agg(F.array_sort(F.collect_set(F.struct("first_byte", "end_byte", "first"))).alias("spans"))
     # Runs that start later don't end earlier, so each stretch begins and ends where neighbours don't overlap.
     starts = F.filter("spans", lambda x, i: F.coalesce(F.get("spans", i - 1)["end_byte"] < x["first_byte"], F.lit(True)))

@@ -51,6 +51,42 @@ def test_repeats_within_a_text_and_odd_rows(spark):
     assert texts[6].strip() == ""
 
 
+def repeated_windows(texts: dict[int, list[str]], size: int) -> dict[int, set[int]]:
+    """Positions of the words of each text that lie in a window of ``size`` words found earlier, overlaps aside."""
+    first, found = {}, {n: set() for n in texts}
+    for n in sorted(texts):
+        for at in range(len(texts[n]) - size + 1):
+            of, place = first.setdefault(tuple(texts[n][at : at + size]), (n, at))
+            if of != n or at >= place + size:
+                found[n].update(range(at, at + size))
+    return found
+
+
+@pytest.mark.parametrize("stops", [0.0, 0.1])
+def test_removed_words_against_all_windows(spark, stops):
+    draw = random.Random(21)
+    texts = {}
+    for n in range(150):
+        shared = draw.choice(list(texts.values())) if texts else []
+        start, size = draw.randrange(len(shared) + 1), draw.choice([10, 25, 40, 60, 120])
+        texts[n] = [*prose(draw, 50, stops).split(), *shared[start : start + size], *prose(draw, 50, stops).split()]
+    rows = [(n, " ".join(words)) for n, words in texts.items()]
+    left = {r.doc_id: r.text.split() for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    may_go, must_go = repeated_windows(texts, 20), repeated_windows(texts, 50)
+    assert sum(map(len, must_go.values())) > 1000
+    for n, words in texts.items():
+        kept = set(left[n])  # all words of a text differ
+        gone = {at for at, word in enumerate(words) if word not in kept}
+        assert must_go[n] <= gone <= may_go[n]
+
+
+def test_a_word_repeated_over_and_over_keeps_its_first_run(spark):
+    rows = [(1, "echo " * 30), (2, "other " * 100)]
+    left = {r.doc_id: r.text.split() for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left[1] == ["echo"] * 30
+    assert left[2] == ["other"] * 20
+
+
 def test_runs_do_not_depend_on_what_stands_before():
     draw = random.Random(3)
     passage = prose(draw, 100)
