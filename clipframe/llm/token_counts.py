@@ -6,21 +6,21 @@ before that place; this settles how the next byte changes the tokenization.
 Each transition carries the number of tokens it adds. States are made when a
 text first needs them and then only looked up.
 
-A text is read in chunks. What a chunk does to the state before it is a map
-that depends on its head alone, up to the first place where a piece must begin;
-such maps compose associatively, and a prefix scan over them counts a text.
+Very long texts are read in chunks, which Spark spreads over its tasks. What a
+chunk does to the count before it depends on its head alone, up to the first
+place where a piece must begin. A running sum over a text's chunks finds the
+open ends that belong together, and these are counted in turn.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from typing import NamedTuple
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipframe.llm.byte_bpe import PATTERN
@@ -113,71 +113,37 @@ class Transducer:
         return total
 
 
-class ChunkMap(NamedTuple):
-    """What a chunk of text does to the count: ``head`` ends the piece before it, ``tail`` stays open.
-
-    ``count`` has the tokens in between. It is None for a chunk in which no
-    piece is sure to begin; such a chunk is all head.
-    """
-
-    head: str
-    count: int | None = None
-    tail: str = ""
-
-
 class TokenCounter:
     """Token counts of whole texts for a byte-level BPE file of the tokenizers library."""
 
     #: Where a piece must begin: at white space that follows something else.
     BORDER = r"(?<=\P{White_Space})\p{White_Space}"
 
-    def __init__(self, tokenizer: dict, chunk: int = 1 << 16):
+    def __init__(self, tokenizer: dict):
         model = tokenizer["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         transducer, split, letters = Transducer(model["vocab"], merges), regex.compile(PATTERN).findall, byte_letters()
         self.by_word = ByWord(lambda text: sum(transducer.count("".join([letters[b] for b in p.encode()])) for p in split(text)), sum)
-        self.first, self.last, self.chunk = regex.compile(self.BORDER).search, regex.compile("(?r)" + self.BORDER).search, chunk
+        self.first, self.last = regex.compile(self.BORDER).search, regex.compile("(?r)" + self.BORDER).search
         special = "|".join(regex.escape(t["content"]) for t in tokenizer["added_tokens"])
         self.special = regex.compile(special) if special else None
 
-    def closed(self, text: str) -> int:
-        """Tokens of a text between two places where a piece begins or the text ends."""
-        return self.by_word(text)
-
-    def chunk_map(self, text: str) -> ChunkMap:
-        first = self.first(text)
-        if not first:
-            return ChunkMap(text)
-        begin, end = first.start(), self.last(text).start()
-        return ChunkMap(text[:begin], self.closed(text[begin:end]), text[end:])
-
-    def compose(self, left: ChunkMap, right: ChunkMap) -> ChunkMap:
-        """The map of two neighbouring chunks together."""
-        if left.count is not None and right.count is not None:
-            return ChunkMap(left.head, left.count + self.closed(left.tail + right.head) + right.count, right.tail)
-        middle = self.chunk_map((left.head if left.count is None else left.tail) + right.head)
-        if right.count is not None:
-            inside = 0 if middle.count is None else middle.count + self.closed(middle.tail)
-            return ChunkMap(middle.head, inside + right.count, right.tail)
-        if left.count is not None:
-            if middle.count is None:
-                return ChunkMap(left.head, left.count, middle.head)
-            return ChunkMap(left.head, left.count + self.closed(middle.head) + middle.count, middle.tail)
-        return middle
-
     def count(self, text: str | None) -> int:
         """Tokens of a whole text; a special token's string counts as that token, null as empty."""
         parts = self.special.split(text or "") if self.special else [text or ""]
-        return len(parts) - 1 + sum(map(self._count_ordinary, parts))
+        return len(parts) - 1 + sum(map(self.by_word, parts))
+
+    def ends(self, chunk: str) -> list[dict]:
+        """The ends of a chunk that its neighbours complete, and the number of tokens between them.
 
-    def _count_ordinary(self, text: str) -> int:
-        if len(text) <= self.chunk:
-            return self.closed(text)
-        maps = [self.chunk_map(text[at : at + self.chunk]) for at in range(0, len(text), self.chunk)]
-        while len(maps) > 1:  # neighbours pair by pair, as in a prefix scan
-            maps = [self.compose(*maps[i : i + 2]) if i + 1 < len(maps) else maps[i] for i in range(0, len(maps), 2)]
-        head, count, tail = maps[0]
-        return self.closed(head) if count is None else self.closed(head) + count + self.closed(tail)
+        Only the second end begins a piece. A chunk in which no piece is sure to
+        begin has one end, which is all of it.
+        """
+        first = self.first(chunk)
+        if not first:
+            return [{"begins": 0, "text": chunk, "inside": 0}]
+        begin, end = first.start(), self.last(chunk).start()
+        return [{"begins": 0, "text": chunk[:begin], "inside": 0}, {"begins": 1, "text": chunk[end:], "inside": self.count(chunk[begin:end])}]
 
 
 @lru_cache(2)
@@ -185,22 +151,41 @@ def _loaded(data: bytes) -> TokenCounter:
     return TokenCounter(json.loads(data))
 
 
-def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, chunk: int = 1 << 20) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) of every row of ``docs`` (doc_id, text).
 
     Null and empty texts have no bytes and no tokens; repeated rows are each
-    counted.
+    counted; an empty table gives an empty one. Texts of over ``chunk``
+    characters are counted in chunks by many tasks. The strings of special
+    tokens must not hold white space.
     """
     with open(tokenizer, "rb") as file:
         data = file.read()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("long")
+    def tokens(texts: pa.Array) -> pa.Array:
+        counter = _loaded(data)
+        return pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
+
+    @F.arrow_udf("array<struct<begins: int, text: string, inside: long>>")
+    def ends(chunks: pa.Array) -> pa.Array:
         counter = _loaded(data)
-        for batch in batches:
-            counts = [counter.count(text.as_py()) for text in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
+        kind = pa.struct({"begins": pa.int32(), "text": pa.string(), "inside": pa.int64()})
+        return pa.array([counter.ends(text.as_py()) for text in chunks], pa.list_(kind))
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return docs.select(F.col("doc_id").cast("long"), size.alias("n_bytes"), F.col("text").cast("string")).mapInArrow(
-        count, "doc_id long, n_bytes long, n_tokens long"
-    )
+    rows = docs.select(F.col("doc_id").cast("long"), size.alias("n_bytes"), F.col("text").cast("string"))
+    is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
+    short = rows.where(~is_long).select("doc_id", "n_bytes", tokens("text").alias("n_tokens"))
+
+    key = ["doc_id", "n_bytes", "hash", "copies"]  # rows that repeat are counted once, then listed again
+    parts = F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk}}}"), F.lit(0))).alias("at", "part")
+    chunks = rows.where(is_long).select("doc_id", "n_bytes", F.xxhash64("text").alias("hash"), parts)
+    chunks = chunks.groupBy("doc_id", "n_bytes", "hash", "at").agg(F.first("part").alias("part"), F.count("*").alias("copies"))
+    found = chunks.select(*key, "at", F.posexplode(ends("part")).alias("side", "end")).select(*key, "at", "side", "end.*")
+    seam = F.sum("begins").over(Window.partitionBy(*key).orderBy("at", "side"))
+    in_order = F.array_sort(F.collect_list(F.struct("at", "side", "text")))
+    seams = found.withColumn("seam", seam).groupBy(*key, "seam").agg(F.array_join(in_order["text"], "").alias("text"), F.sum("inside").alias("inside"))
+    whole = seams.select(*key, (F.col("inside") + tokens("text")).alias("n")).groupBy(*key).agg(F.sum("n").alias("n_tokens"))
+    each = F.explode(F.sequence(F.lit(1), "copies"))
+    return short.unionByName(whole.select("doc_id", "n_bytes", "n_tokens", each).drop("col"))

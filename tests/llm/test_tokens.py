@@ -76,21 +76,28 @@ def test_byte_bpe_of_pieces_with_unordered_ranks():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(piece.decode())
 
 
-@pytest.mark.parametrize("chunk", [7, 50, 1 << 16])
-def test_token_counts_equal_the_library(texts, chunk):
+def test_token_counts_equal_the_library(texts):
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
     with open(path) as file:
-        counter = TokenCounter(json.load(file), chunk)
+        counter = TokenCounter(json.load(file))
     for text in texts:
         assert counter.count(text) == len(library.encode(text or "", add_special_tokens=False).ids), text[:80]
 
 
-def test_count_tokens_over_a_table(docs, texts):
+@pytest.mark.parametrize("chunk", [7, 50, 1 << 20])
+def test_count_tokens_over_a_table(docs, texts, chunk):
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    rows = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(docs, path).collect()}
-    assert rows == {i: (len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(texts)}
+    rows = count_tokens(docs, path, chunk).collect()
+    expected = [(i, len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(texts)]
+    assert sorted(map(tuple, rows)) == expected
+
+
+def test_long_texts_that_repeat_or_share_an_id(spark):
+    rows = [(None, "one two three"), (None, "one two three"), (1, "one two three"), (1, "six seven eight"), (1, "a"), (2, None)]
+    found = count_tokens(spark.createDataFrame(rows, COLUMNS), tokenizer_file("byte_bpe_50k.json"), chunk=4).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_tokens) for r in found) == [(0, 13, 3), (0, 13, 3), (1, 1, 1), (1, 13, 3), (1, 15, 3), (2, 0, 0)]
 
 
 def test_empty_tables(docs):
