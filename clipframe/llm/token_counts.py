@@ -179,7 +179,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk: int = 1 << 20) -> DataF
     short = rows.where(~is_long).select("doc_id", "n_bytes", tokens("text").alias("n_tokens"))
 
     key = ["doc_id", "n_bytes", "hash", "copies"]  # rows that repeat are counted once, then listed again
-    parts = F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk}}}"), F.lit(0))).alias("at", "part")
+    parts = F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk}}}+"), F.lit(0))).alias("at", "part")
     chunks = rows.where(is_long).select("doc_id", "n_bytes", F.xxhash64("text").alias("hash"), parts)
     chunks = chunks.groupBy("doc_id", "n_bytes", "hash", "at").agg(F.first("part").alias("part"), F.count("*").alias("copies"))
     found = chunks.select(*key, "at", F.posexplode(ends("part")).alias("side", "end")).select(*key, "at", "side", "end.*")

@@ -100,6 +100,13 @@ def test_long_texts_that_repeat_or_share_an_id(spark):
     assert sorted((r.doc_id or 0, r.n_bytes, r.n_tokens) for r in found) == [(0, 13, 3), (0, 13, 3), (1, 1, 1), (1, 13, 3), (1, 15, 3), (2, 0, 0)]
 
 
+def test_text_of_over_a_million_characters(spark):
+    path, text = tokenizer_file("byte_bpe_50k.json"), "\U0001f600x, two\n" * 150_000
+    library = Tokenizer.from_file(path)
+    (row,) = count_tokens(spark.createDataFrame([(1, text)], COLUMNS), path).collect()
+    assert row.n_tokens == len(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_empty_tables(docs):
     assert encode_documents(docs.limit(0), tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
     assert count_tokens(docs.limit(0), tokenizer_file("byte_bpe_50k.json")).count() == 0
