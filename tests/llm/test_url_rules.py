@@ -47,6 +47,18 @@ def test_many_shared_parts_make_few_rules(spark):
     assert verdicts(spark, urls)[201][3] == "block"
 
 
+def test_frequent_tokens_count_beside_many_rarer_ones(spark):
+    # Made-up URLs: those with both x and y are blocked, and each has over ten parts that are rarer than x and y.
+    draw = random.Random(4)
+    urls = []
+    for n in range(300):
+        both = [["x", "y"], ["x", "y"], ["x"], ["y"], []][n % 5]
+        rare = [f"p{k}" for k in draw.sample(range(36), 12)]
+        urls.append(f"http://s{n}.com/{'ads' if len(both) == 2 else 'en'}/{'/'.join(both + rare)}")
+    rest = "/".join(f"p{k}" for k in range(36))
+    assert verdicts(spark, [*urls, f"http://s.net/x/y/{rest}"])[300][3] == "block"
+
+
 def test_mined_rules_equal_a_brute_force_version(spark):
     draw = random.Random(6)
     rows = [(draw.sample("abcdef", draw.randint(1, 5)), draw.choice(["allow", "block"])) for _ in range(40)]
