@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clipframe.operators import signals as sig
 from clipframe.operators.signals import clip_rows
 from clipframe.plans import signals
-from clipframe.sources.signals import read_trip_csvs
+from clipframe.sources.signals import SIGNAL_TYPES, ingest_trip_signals, read_trip_csvs
 from clipframe.sources.tables import SCHEMAS
 from tests.conftest import data_root
 
@@ -125,3 +125,12 @@ def test_landed_frames_give_the_same_clips_from_fewer_folders(spark, tmp_path):
     expected, found = signals.clip_trip_signals(spark, tables), signals.clip_trip_signals(spark, tables, f"{tmp_path}/trip_frames")
     assert expected.count() == found.count() > 0 and expected.exceptAll(found).count() == 0
     assert "dynamicpruning" in found._jdf.queryExecution().toString()
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_landing_holds_no_rows_before_the_shuffle(spark):
+    plan = _plan(ingest_trip_signals(_trip_rows(spark, {"trip_9": 3})))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
