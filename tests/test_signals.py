@@ -134,3 +134,8 @@ def _plan(df) -> str:
 def test_landing_holds_no_rows_before_the_shuffle(spark):
     plan = _plan(ingest_trip_signals(_trip_rows(spark, {"trip_9": 3})))
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_changes_shuffle_each_line_once(spark):
+    plan = _plan(sig.automation_changes(_trip_rows(spark, {"trip_9": 3})))
+    assert plan.count("Exchange") == 2 and "Aggregate" not in plan  # lines, then chunk ends with changes
