@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clipframe.operators import signals as sig
 from clipframe.plans.common import Study, compute_once, output_dir
-from clipframe.sources.signals import SIGNAL_COLUMNS, read_trip_csvs
+from clipframe.sources.signals import SIGNAL_COLUMNS, distinct_lines, read_trip_csvs
 from clipframe.sources.signals import automation_level as _level
 from clipframe.sources.signals import ingest_trip_signals as _ingest
 from clipframe.sources.writers import write_epoch_csvs, write_table
@@ -15,9 +15,9 @@ from clipframe.sources.writers import write_epoch_csvs, write_table
 
 def automation_level(spark: SparkSession, root: str) -> DataFrame:
     """Automation level of every distinct vehicle-bus row."""
-    rows = Study(spark, root).can_trip_rows.select("in_path", "line_no", "acc_active", "lkas_mode")
     # Rows equal in (in_path, line_no) are copies, so distinct rows are distinct lines.
-    return rows.distinct().withColumn("automation_level", _level())
+    lines = distinct_lines(Study(spark, root).can_trip_rows, "acc_active", "lkas_mode")
+    return lines.drop("_chunk").withColumn("automation_level", _level())
 
 
 def ingest_trip_signals(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -136,6 +136,11 @@ def test_landing_holds_no_rows_before_the_shuffle(spark):
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
 
 
+def test_levels_hold_no_rows_before_the_shuffle(spark):
+    plan = _plan(signals.automation_level(spark, str(data_root() / "sf0.001")))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
 def test_changes_shuffle_each_line_once(spark):
     plan = _plan(sig.automation_changes(_trip_rows(spark, {"trip_9": 3})))
     assert plan.count("Exchange") == 2 and "Aggregate" not in plan  # lines, then chunk ends with changes
