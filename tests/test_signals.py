@@ -144,3 +144,8 @@ def test_levels_hold_no_rows_before_the_shuffle(spark):
 def test_changes_shuffle_each_line_once(spark):
     plan = _plan(sig.automation_changes(_trip_rows(spark, {"trip_9": 3})))
     assert plan.count("Exchange") == 2 and "Aggregate" not in plan  # lines, then chunk ends with changes
+
+
+def test_clocks_shuffle_each_line_once(spark):
+    plan = _plan(sig.clock_check(_trip_rows(spark, {"trip_9": 3})))
+    assert plan.count("Exchange") == 2 and "Join" not in plan  # lines, then chunks
