@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clipframe.plans.common import output_dir
 from clipframe.session import file_system
-from clipframe.sources.signals import FRAME_TABLE_COLUMNS, with_frame_keys
+from clipframe.sources.signals import FRAME_TABLE_COLUMNS, ROWS_PER_CHUNK, ingest_trip_signals, trip_label_of, with_frame_keys
 from clipframe.sources.tables import table_path
 from clipframe.streaming.common import read_landing, run
 
@@ -31,16 +31,22 @@ def land_trip_signals(spark: SparkSession, source: str, out_dir: str, pattern: s
     schema = with_frame_keys(rows).select(*FRAME_TABLE_COLUMNS).schema.add("batch_id", "long")
 
     def landed() -> DataFrame:
+        return spark.read.schema(schema).parquet(table)
+
+    def exists() -> bool:
         system, path = file_system(spark, table)
-        return spark.read.schema(schema).parquet(table) if system.exists(path) else spark.createDataFrame([], schema)
+        return system.exists(path)
 
     def write_new(batch: DataFrame, batch_id: int) -> None:
-        batch = with_frame_keys(batch).select(*FRAME_TABLE_COLUMNS).distinct()
-        trips = batch.select("trip_label_share").distinct()
-        before = landed().where(F.col("batch_id") < batch_id).join(trips, "trip_label_share", "left_semi")
+        new = ingest_trip_signals(batch)
+        if exists():
+            trips = batch.select(trip_label_of("in_path").alias("trip_label_share")).distinct()
+            before = landed().where(F.col("batch_id") < batch_id).join(trips, "trip_label_share", "left_semi")
+            new = new.join(before.select("trip_label_share", "in_path", "frame"), ["trip_label_share", "in_path", "frame"], "left_anti")
+            # The join deals lines out singly; a trip's lines must meet again, or every task writes a file for every trip.
+            new = new.repartition("trip_label_share", F.floor(F.col("frame") / ROWS_PER_CHUNK))
         (
-            batch.join(before.select("trip_label_share", "in_path", "frame"), ["trip_label_share", "in_path", "frame"], "left_anti")
-            .select(*FRAME_TABLE_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+            new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("trip_label_share", "batch_id").parquet(table)
         )
@@ -52,7 +58,7 @@ def land_trip_signals(spark: SparkSession, source: str, out_dir: str, pattern: s
         .start()
     )
     run(query)
-    return landed().select(*FRAME_TABLE_COLUMNS)
+    return (landed() if exists() else spark.createDataFrame([], schema)).select(*FRAME_TABLE_COLUMNS)
 
 
 def stream_trip_signals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -66,3 +66,14 @@ def test_annotation_stream_equals_batch_expansion(spark, tmp_path):
     got = _drive(None, "annotation_exports", spark, root, tmp_path, land_annotation_exports)
     expected = read_annotations(read_table(spark, root, "annotation_exports"))
     assert sorted(spark_rows(got)[1], key=repr) == sorted(spark_rows(expected)[1], key=repr)
+
+
+def test_signal_stream_writes_few_files(spark, tmp_path):
+    root = str(data_root() / "sf0.001")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        _drive(None, "can_trip_rows", spark, root, tmp_path, land_trip_signals)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folders = [path.parent for path in (tmp_path / "out" / "trip_frames").rglob("*.parquet")]
+    assert len(folders) == len({*folders}) > 0  # one per trip and batch
