@@ -7,6 +7,10 @@ stay apart. Line breaks inside quotes belong to the text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -52,31 +56,35 @@ def field_text(field: Column) -> Column:
 
 
 def _splits_are_few(spark: SparkSession, path: str) -> bool:
-    """Whether the files under ``path`` make so few splits that a row for each, with a header, is small.
+    """Whether the files under ``path`` make so few splits that a row of some 300 bytes for each is small.
 
-    Spark doesn't make splits smaller than 4 MB by itself, so 16,384 of them are 64 GB at least.
+    Spark doesn't make splits smaller than 4 MB by itself, so 131,072 of them are 512 GB at least.
     """
     system, folder = file_system(spark, path)
     size = system.getContentSummary(folder)
-    return size.getFileCount() + size.getLength() // (4 << 20) <= 16_384
+    return size.getFileCount() + size.getLength() // (4 << 20) <= 131_072
 
 
-def _positions(lines: DataFrame, few_splits: bool) -> DataFrame:
-    """Add ``_pos``, the line's 0-based position in its file, and ``_header``, the file's first line.
+def _positions(lines: DataFrame, names: Sequence[str], few_splits: bool) -> DataFrame:
+    """Add ``_pos``, the line's 0-based position in its file, and ``_at``, where the file's first line has each of ``names`` (from 1; else 0).
 
     ``lines`` have ``_path``, ``_block`` (where their split of the file starts),
     ``_seq`` (an id that grows within a task) and ``_line``. A task reads the lines of a
     split in order, so a small table with the first id and the length of each
     split gives all positions. It is sent to all tasks if there are ``few_splits``, and
-    joined by split otherwise. No file is gathered in one task.
+    joined by split otherwise. No file is gathered in one task. That table is made from
+    numbers only, so no text is sorted or kept for it; only lines that hold one of the names are taken apart.
     """
-    splits = lines.groupBy("_path", "_block").agg(
-        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"), F.min_by("_line", "_seq").alias("_top")
+    header = F.transform(csv_fields(F.regexp_replace("_line", "^\ufeff", "")), lambda name: F.trim(field_text(name)))
+    named = reduce(or_, [F.col("_line").contains(name) for name in names])
+    at = {f"_at_{n}": F.when(named, F.array_position(header, F.lit(name))).otherwise(F.lit(0)).cast("int") for n, name in enumerate(names)}
+    splits = lines.select("_path", "_block", "_seq", *[place.alias(column) for column, place in at.items()]).groupBy("_path", "_block").agg(
+        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"), *[F.min_by(column, "_seq").alias(column) for column in at]
     )
     order = Window.partitionBy("_path").orderBy("_block")
     before = F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    top = F.first("_top").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    splits = splits.select("_path", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_before"), top.alias("_header"))
+    top = F.first(F.array(*at)).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    splits = splits.select("_path", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_before"), top.alias("_at"))
     return lines.join(F.broadcast(splits) if few_splits else splits, ["_path", "_block"]).withColumn("_pos", F.col("_before") + F.col("_seq") - F.col("_first"))
 
 
@@ -92,14 +100,9 @@ def read_positioned_csv(spark: SparkSession, path: str, types: dict[str, str]) -
         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("_line"),
     )
-    names = F.transform(csv_fields(F.regexp_replace("_header", "^\ufeff", "")), lambda name: F.trim(field_text(name)))
-    lacking = F.array_except(F.array(*map(F.lit, types)), F.col("_names"))
+    lacking = F.array_compact(F.array(*[F.when(F.col("_at")[n] == 0, F.lit(name)) for n, name in enumerate(types)]))
     problem = F.concat(F.col("_path"), F.lit(" lacks columns "), F.array_join(lacking, ", "))
-    rows = _positions(lines, _splits_are_few(spark, path)).where("_pos > 0").withColumn("_names", names)
-    rows = rows.withColumn("_fields", F.when(F.size(lacking) == 0, csv_fields(F.col("_line"))).otherwise(F.raise_error(problem)))
-
-    def value(name: str, kind: str) -> Column:
-        field = F.get("_fields", F.array_position("_names", F.lit(name)).cast("int") - 1)
-        return field_text(field).try_cast(kind).alias(name)
-
-    return rows.select(decoded_path(F.col("_path")).alias("in_path"), (F.col("_pos") - 1).alias("position"), *[value(*item) for item in types.items()])
+    rows = _positions(lines, [*types], _splits_are_few(spark, path)).where("_pos > 0")
+    rows = rows.withColumn("_fields", F.when(~F.array_contains("_at", 0), csv_fields(F.col("_line"))).otherwise(F.raise_error(problem)))
+    values = [field_text(F.get("_fields", F.col("_at")[n] - 1)).try_cast(kind).alias(name) for n, (name, kind) in enumerate(types.items())]
+    return rows.select(decoded_path(F.col("_path")).alias("in_path"), (F.col("_pos") - 1).alias("position"), *values)

@@ -149,3 +149,12 @@ def test_changes_shuffle_each_line_once(spark):
 def test_clocks_shuffle_each_line_once(spark):
     plan = _plan(sig.clock_check(_trip_rows(spark, {"trip_9": 3})))
     assert plan.count("Exchange") == 2 and "Join" not in plan  # lines, then chunks
+
+
+def test_header_places_are_found_without_sorting_text(spark, tmp_path):
+    # Made-up trip file whose data also holds the name of a column.
+    names = ["note", *SIGNAL_TYPES]
+    (tmp_path / "t_1.csv").write_text(",".join(names) + "\nts_micro,1,2,3,4,0,1\nx,5,6,7,8,1,0\n")
+    rows = read_trip_csvs(spark, str(tmp_path))
+    assert [tuple(r)[1:] for r in rows.orderBy("line_no").collect()] == [(1, 1.0, 2.0, 3.0, 4.0, 0, 1), (2, 5.0, 6.0, 7.0, 8.0, 1, 0)]
+    assert "SortAggregate" not in _plan(rows)
