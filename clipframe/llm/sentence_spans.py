@@ -25,7 +25,8 @@ from clipframe.llm.common import free_name, row_key, saved
 #: Odd multiplier of the rolling hash and its inverse modulo 2^64.
 _R = 0x9E3779B97F4A7C15
 _R_INVERSE = pow(_R, -1, 1 << 64)
-_ENDS = np.frombuffer(b".!?;:\n", np.uint8)
+#: For each byte, whether a word that ends with it ends a sentence.
+_ENDS = np.isin(np.arange(256), list(b".!?;:"))
 _WHITE = b" \t\n\x0b\x0c\r"
 
 
@@ -83,9 +84,9 @@ def sentence_runs(text: bytes, sentences: int, least_words: int, cut: int) -> tu
     if len(start) < least_words:
         return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)
     word = _range_hash(_byte_values()[data], start, end)
-    line_ends = np.cumsum(data == 10)
-    closes = np.isin(data[end - 1], _ENDS)
-    closes[:-1] |= line_ends[start[1:]] > line_ends[end[:-1] - 1]
+    closes = _ENDS[data[end - 1]]
+    before_line_end = np.searchsorted(start, np.flatnonzero(data == 10)) - 1
+    closes[before_line_end[(before_line_end >= 0) & (before_line_end < len(start) - 1)]] = True
     closes |= _smallest_nearby(np.where(closes, np.uint64(0), word | np.uint64(1)), cut)
     closes[-1] = True
     last = np.flatnonzero(closes)  # last word of each sentence
@@ -151,7 +152,8 @@ def _repeated_ranges(docs: DataFrame, sentences: int, least_words: int, cut: int
     A hash that occurs once is dropped before occurrences are compared. Rows
     that repeat exactly are one document.
     """
-    runs = saved(_runs_of(docs, sentences, least_words, cut), "sentence-runs")
+    # Found twice, not saved: a table of all runs takes as much disk as the texts.
+    runs = _runs_of(docs, sentences, least_words, cut)
     often = saved(runs.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
     runs = saved(runs.join(often, "run", "left_semi"), "places-of-repeated-runs")
     place = F.struct("key_id", "key_text", "first_byte", "end_byte")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
+from clipframe.llm import common
 from clipframe.llm.sentence_spans import remove_repeated_passages, sentence_runs
+from clipframe.session import new_run_dir
 
 
 def prose(draw: random.Random, words: int, stops: float = 0.08) -> str:
@@ -87,6 +90,22 @@ def test_a_word_repeated_over_and_over_keeps_its_first_run(spark):
     assert left[2] == ["other"] * 20
 
 
+def test_texts_without_repeats_leave_little_on_disk(spark, monkeypatch):
+    draw = random.Random(5)
+    rows = [(n, prose(draw, 300)) for n in range(400)]
+    folders = []
+
+    def new_folder(session, job):
+        folders.append(Path(new_run_dir(session, job)))
+        return str(folders[-1])
+
+    monkeypatch.setattr(common, "new_run_dir", new_folder)
+    left = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in left) == rows
+    written = sum(f.stat().st_size for folder in folders for f in folder.rglob("*.parquet"))
+    assert folders and written < sum(len(text) for _, text in rows) / 5
+
+
 def test_runs_do_not_depend_on_what_stands_before():
     draw = random.Random(3)
     passage = prose(draw, 100)
